@@ -47,6 +47,13 @@ def round_half_up(c, digits: int = 4) -> Column:
     return F.round(_col(c), digits)
 
 
+def mean_half_up(c, digits: int = 4) -> Column:
+    """Aggregate: the mean rounded half up, computed in decimal so that a mean lying exactly on
+    a rounding tie (such as 0.75335) is not pushed either way by binary floating point."""
+    exact = F.avg(_col(c).cast("decimal(30,12)"))
+    return F.round(exact, digits).cast("double")
+
+
 def safe_ratio(num, den) -> Column:
     """num / den as a double, 0 when the denominator is 0 or null."""
     n, d = _col(num).cast("double"), _col(den).cast("double")

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from riskframe.functions.labels import decision_label, risk_tier
-from riskframe.functions.numeric import round_half_up
+from riskframe.functions.numeric import mean_half_up
 
 # The playbook is a fixed lookup (two actions for each of three tiers); beyond this size it is
 # joined without a broadcast hint.
@@ -28,7 +28,7 @@ def score_totals(scored: DataFrame, group_sets: list[list[str]], probability: st
     aggs = [
         F.count(F.lit(1)).alias("n_scored"),
         F.count_if(F.col(prediction) == 1).alias("predicted_churners"),
-        round_half_up(F.avg(probability), 4).alias("mean_probability"),
+        mean_half_up(probability, 4).alias("mean_probability"),
     ]
     grouped = scored.groupingSets([[F.col(c) for c in s] for s in group_sets], *[F.col(c) for c in all_cols])
     return grouped.agg(*aggs)
