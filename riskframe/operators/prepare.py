@@ -125,7 +125,7 @@ def encode_column(column: str, codes: dict[str, int], unseen: int | None = None)
         return F.lit(unseen if unseen is not None else 0).cast("int")
     mapping = F.create_map(*[x for kv in sorted(codes.items()) for x in (F.lit(kv[0]), F.lit(kv[1]))])
     key = F.coalesce(F.col(column), F.lit(MISSING_CATEGORY))
-    code = F.element_at(mapping, key) if unseen is None else F.coalesce(F.element_at(mapping, key), F.lit(unseen))
+    code = F.try_element_at(mapping, key) if unseen is None else F.coalesce(F.try_element_at(mapping, key), F.lit(unseen))
     return code.cast("int")
 
 
