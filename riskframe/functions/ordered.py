@@ -38,18 +38,21 @@ def running_totals(
     descending: bool = False,
     buckets: int = DEFAULT_BUCKETS,
     with_next: bool = False,
+    next_cols: Sequence[str] = (),
     prefix: str = "cum_",
 ) -> DataFrame:
     """Add ``<prefix><c>``: the sum of ``c`` over all rows of the group up to and including this one.
 
-    Rows are ordered by ``order_col`` (numeric; descending if asked), then by ``tie_cols``.
-    With ``with_next`` a column ``next_<order_col>`` holds the order value of the following
-    row in the group (null for the last row).
+    Rows are ordered by ``order_col`` (numeric, never null; descending if asked), then by
+    ``tie_cols``. With ``with_next`` a column ``next_<order_col>`` holds the order value of the
+    following row in the group, and each column of ``next_cols`` gets a ``next_<c>`` with the
+    following row's value (null after the last row).
     """
     group_cols = list(group_cols)
     grouped = bool(group_cols)
     data = df if grouped else df.withColumn(_G, F.lit(0))
     gcols = group_cols if grouped else [_G]
+    lead_cols = list(next_cols)
 
     value = F.col(order_col).cast("double")
     data = data.withColumn(_KEY, -value if descending else value)
@@ -63,8 +66,12 @@ def running_totals(
     ).otherwise(F.lit(0))
     data = data.withColumn(_B, bucket.cast("int")).drop(_LO, _HI)
 
+    first_row = F.min_by(
+        F.struct(F.col(_KEY).alias("k"), *[F.col(c).alias(c) for c in lead_cols]),
+        F.struct(F.col(_KEY), *[F.col(c) for c in tie_cols]),
+    )
     totals = data.groupBy(*gcols, _B).agg(
-        *[F.sum(c).alias(f"__bt_{c}") for c in sum_cols], F.min(_KEY).alias(_BMIN)
+        *[F.sum(c).alias(f"__bt_{c}") for c in sum_cols], first_row.alias("__first")
     )
     over_buckets = Window.partitionBy(*gcols).orderBy(_B)
     before = over_buckets.rowsBetween(Window.unboundedPreceding, -1)
@@ -72,7 +79,7 @@ def running_totals(
         *gcols,
         _B,
         *[F.coalesce(F.sum(f"__bt_{c}").over(before), F.lit(0)).alias(f"__off_{c}") for c in sum_cols],
-        F.lead(_BMIN).over(over_buckets).alias(_NEXT_B),
+        F.lead("__first").over(over_buckets).alias(_NEXT_B),
     )
 
     within = Window.partitionBy(*gcols, _B).orderBy(_KEY, *tie_cols)
@@ -80,20 +87,19 @@ def running_totals(
     data = data.select(
         "*",
         *[F.sum(c).over(upto).alias(f"__loc_{c}") for c in sum_cols],
-        *([F.lead(_KEY).over(within).alias("__next_key")] if with_next else []),
+        F.lead(_KEY).over(within).alias("__next_key"),
+        *[F.lead(c).over(within).alias(f"__next_{c}") for c in lead_cols],
     )
     data = data.join(offsets, [*gcols, _B])
-    out = data.select(
+    last_in_bucket = F.col("__next_key").isNull()
+
+    def following(inside: str, field: str):
+        return F.when(last_in_bucket, F.col(_NEXT_B)[field]).otherwise(F.col(inside))
+
+    sign = -1 if descending else 1
+    return data.select(
         *[c for c in df.columns],
         *[(F.col(f"__loc_{c}") + F.col(f"__off_{c}")).alias(f"{prefix}{c}") for c in sum_cols],
-        *(
-            [
-                (
-                    (-1 if descending else 1) * F.coalesce(F.col("__next_key"), F.col(_NEXT_B))
-                ).alias(f"next_{order_col}")
-            ]
-            if with_next
-            else []
-        ),
+        *([(F.lit(sign) * following("__next_key", "k")).alias(f"next_{order_col}")] if with_next else []),
+        *[following(f"__next_{c}", c).alias(f"next_{c}") for c in lead_cols],
     )
-    return out
