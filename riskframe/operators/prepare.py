@@ -141,11 +141,18 @@ def apply_codes_by_join(df: DataFrame, codes_df: DataFrame, columns: list[str])
     return out
 
 
-def prepare_table(df: DataFrame, state: PreparationState, keep_id: bool = True, with_label: bool = True) -> DataFrame:
+def prepare_table(
+    df: DataFrame,
+    state: PreparationState,
+    keep_id: bool = True,
+    with_label: bool = True,
+    carry: dict[str, str] | None = None,
+) -> DataFrame:
     """Apply fitted preparation: codes for categories, parsed and imputed TotalCharges, 0/1 label.
 
     SeniorCitizen, tenure and MonthlyCharges pass unchanged. Column order is id, the 19
-    features in contract order, then the label.
+    features in contract order, then the label, then any raw columns named in ``carry``
+    (output name to raw column).
     """
     if state.codes_table is not None:
         df = apply_codes_by_join(df, state.codes_table, CATEGORY_COLUMNS)
@@ -165,6 +172,8 @@ def prepare_table(df: DataFrame, state: PreparationState, keep_id: bool = True,
             cols.append(F.col(c))
     if with_label:
         cols.append(strict_label(LABEL_COLUMN).alias(LABEL_COLUMN))
+    for out_name, raw_name in (carry or {}).items():
+        cols.append(F.col(raw_name).alias(out_name))
     return df.select(*cols)
 
 
