@@ -74,9 +74,13 @@ def mean_shift(reference_moments: DataFrame, current: DataFrame, group_cols: lis
     The current side is one wide aggregate per group; only the result is unpivoted.
     """
     wide = current.groupBy(*group_cols).agg(*[F.avg(f).alias(f) for f in features])
-    cur = _unpivot(wide, group_cols, features, "cur_mean")
+    return shift_from_means(reference_moments, _unpivot(wide, group_cols, features, "cur_mean"), group_cols)
+
+
+def shift_from_means(reference_moments: DataFrame, current_means: DataFrame, group_cols: list[str]) -> DataFrame:
+    """Mean-shift rows from (group..., column_name, cur_mean) and the baseline moments."""
     ref = F.broadcast(reference_moments.select(C, "ref_mean", "ref_std"))
-    joined = cur.join(ref, C)
+    joined = current_means.join(ref, C)
     shift = F.when(
         (F.col("ref_std") > 0) & F.col("cur_mean").isNotNull(),
         F.abs(F.col("cur_mean") - F.col("ref_mean")) / F.col("ref_std"),
