@@ -13,6 +13,7 @@ import math
 import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 _TERMS = 100
 
@@ -96,8 +97,8 @@ def erfc_values(x: pd.Series) -> pd.Series:
     return pd.Series([None if pd.isna(v) else math.erfc(float(v)) for v in x], dtype="float64")
 
 
-_chi_square_sf_udf = F.pandas_udf(chi_square_sf_values, "double")
-_erfc_udf = F.pandas_udf(erfc_values, "double")
+_chi_square_sf_udf = F.pandas_udf(chi_square_sf_values, T.DoubleType())
+_erfc_udf = F.pandas_udf(erfc_values, T.DoubleType())
 
 
 def chi_square_p_value(stat, dof) -> Column:

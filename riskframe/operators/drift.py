@@ -301,26 +301,29 @@ def jensen_shannon_test(ref_counts: DataFrame, cur_counts: DataFrame, group_cols
     """Jensen-Shannon distance (natural log) of value frequencies per group and column.
 
     A category present on one side only contributes share * ln 2 of that side, so the sum
-    over the union needs only the current values joined to the baseline shares.
+    over the union needs only the current values joined to the baseline counts. The one-sided
+    mass is taken from integer counts, so identical distributions give exactly 0.
     """
-    ref_cols = _reference_columns(ref_counts)
-    shares = ref_counts.join(F.broadcast(ref_cols.select(C, "n_ref")), C).select(
-        C, "value", (F.col("n") / F.col("n_ref")).alias("p")
-    )
+    ref_cols = F.broadcast(_reference_columns(ref_counts).select(C, "n_ref"))
+    at = ref_counts.select(C, "value", F.col("n").alias("r_at"))
     totals = _current_totals(cur_counts, group_cols)
-    joined = cur_counts.join(totals, [*group_cols, C]).join(shares, [C, "value"], "left")
+    joined = cur_counts.join(totals, [*group_cols, C]).join(at, [C, "value"], "left").join(ref_cols, C)
     q = F.col("n") / F.col("n_cur")
-    p = F.col("p")
+    p = F.col("r_at") / F.col("n_ref")
     m = (p + q) / 2
-    both = p.isNotNull()
+    both = F.col("r_at").isNotNull()
     common = F.when(both, p * F.log(p / m) + q * F.log(q / m))
     stats = joined.groupBy(*group_cols, C).agg(
         F.coalesce(F.sum(common), F.lit(0.0)).alias("__common"),
-        F.coalesce(F.sum(F.when(both, p)), F.lit(0.0)).alias("__p_seen"),
-        F.coalesce(F.sum(F.when(both, q)), F.lit(0.0)).alias("__q_seen"),
+        F.coalesce(F.sum(F.when(both, F.col("r_at"))), F.lit(0)).alias("__r_seen"),
+        F.coalesce(F.sum(F.when(both, F.col("n"))), F.lit(0)).alias("__c_seen"),
+        F.first("n_ref").alias("__n_ref"),
+        F.first("n_cur").alias("__n_cur"),
     )
     ln2 = F.lit(math.log(2.0))
-    divergence = (F.col("__common") + ln2 * ((1 - F.col("__p_seen")) + (1 - F.col("__q_seen")))) / 2
+    ref_only = (F.col("__n_ref") - F.col("__r_seen")) / F.col("__n_ref")
+    cur_only = (F.col("__n_cur") - F.col("__c_seen")) / F.col("__n_cur")
+    divergence = (F.col("__common") + ln2 * (ref_only + cur_only)) / 2
     distance = F.sqrt(F.greatest(divergence, F.lit(0.0)))
     out = stats.select(*group_cols, C, distance.alias("distance"))
     return out.withColumn("drifted", F.col("distance") >= F.lit(JENSEN_SHANNON_LIMIT))

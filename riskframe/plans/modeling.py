@@ -222,7 +222,8 @@ def append_run(spark: SparkSession, run: dict) -> None:
 
 
 def train_and_publish(spark: SparkSession, data_dir: str, backend: str = BOOSTING, base: TreeParams | None = None,
-                      gate: float = TRAINING_GATE, enforce_gate: bool = True) -> tuple[DataFrame, Bundle, str]:
+                      gate: float = TRAINING_GATE, enforce_gate: bool = True,
+                      path: str | None = None) -> tuple[DataFrame, Bundle, str]:
     """Split, scale, search, test, save under a run id and record the run.
 
     Artifacts and the run record are written before the gate is checked, so a failed run can
@@ -247,7 +248,7 @@ def train_and_publish(spark: SparkSession, data_dir: str, backend: str = BOOSTIN
         params = {k: v for k, v in asdict(winner["params"]).items()}
         params["backend"] = backend
         bundle = exp.bundle(backend, model, metrics, params, run_id)
-        path = bundle_path(spark, data_dir)
+        path = path or bundle_path(spark, data_dir)
         save_bundle(spark, bundle, path)
         append_run(spark, {
             "run_id": run_id, "status": "FINISHED" if passed else "FAILED", "start_time": started,
