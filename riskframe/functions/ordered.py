@@ -17,6 +17,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from riskframe.session import shared_root
+
 _G = "__grp"
 _KEY = "__sort_key"
 _LO = "__lo"
@@ -25,7 +27,18 @@ _B = "__bucket"
 _BMIN = "__bucket_min"
 _NEXT_B = "__next_bucket_min"
 
-DEFAULT_BUCKETS = 256
+# A group with at most this many rows is ordered in a single task; larger groups are split
+# into value-range buckets of about TARGET_BUCKET_ROWS rows each.
+SINGLE_TASK_ROWS = 1_000_000
+TARGET_BUCKET_ROWS = 250_000
+MAX_BUCKETS = 4096
+
+
+def bucket_count(largest_group_rows: int) -> int:
+    """Buckets for the largest group: 1 (a plain window) while it fits one task comfortably."""
+    if largest_group_rows <= SINGLE_TASK_ROWS:
+        return 1
+    return min(MAX_BUCKETS, -(-largest_group_rows // TARGET_BUCKET_ROWS))
 
 
 def running_totals(
@@ -36,10 +49,11 @@ def running_totals(
     *,
     tie_cols: Sequence[str] = (),
     descending: bool = False,
-    buckets: int = DEFAULT_BUCKETS,
+    buckets: int | None = None,
     with_next: bool = False,
     next_cols: Sequence[str] = (),
     prefix: str = "cum_",
+    materialize: bool = True,
 ) -> DataFrame:
     """Add ``<prefix><c>``: the sum of ``c`` over all rows of the group up to and including this one.
 
@@ -47,7 +61,23 @@ def running_totals(
     ``tie_cols``. With ``with_next`` a column ``next_<order_col>`` holds the order value of the
     following row in the group, and each column of ``next_cols`` gets a ``next_<c>`` with the
     following row's value (null after the last row).
+
+    With ``materialize`` the input is first written as a reliable checkpoint in the shared
+    checkpoint folder: that cuts the lineage (later plans stay small) and lets the size of the
+    largest group be read cheaply. Unless ``buckets`` is given, it decides between one plain
+    window per group and value-range buckets.
     """
+    if materialize:
+        shared_root(df.sparkSession)
+        df = df.checkpoint(eager=True)
+    if buckets is None:
+        if group_cols:
+            largest = df.groupBy(*group_cols).count().agg(F.max("count").alias("m")).first()["m"]
+        else:
+            largest = df.count()
+        buckets = bucket_count(int(largest or 0))
+    if buckets <= 1:
+        return _single_window(df, list(group_cols), order_col, sum_cols, tie_cols, descending, with_next, next_cols, prefix)
     group_cols = list(group_cols)
     grouped = bool(group_cols)
     data = df if grouped else df.withColumn(_G, F.lit(0))
@@ -103,3 +133,20 @@ def running_totals(
         *([(F.lit(sign) * following("__next_key", "k")).alias(f"next_{order_col}")] if with_next else []),
         *[following(f"__next_{c}", c).alias(f"next_{c}") for c in lead_cols],
     )
+
+
+def _single_window(df, group_cols, order_col, sum_cols, tie_cols, descending, with_next, next_cols, prefix):
+    """The same result with one window per group, for groups small enough for one task."""
+    key = F.col(order_col).cast("double")
+    key = -key if descending else key
+    data = df.withColumn(_KEY, key)
+    parts = group_cols or [F.lit(0)]
+    within = Window.partitionBy(*parts).orderBy(_KEY, *tie_cols)
+    upto = within.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    sign = -1 if descending else 1
+    return data.select(
+        *df.columns,
+        *[F.sum(c).over(upto).alias(f"{prefix}{c}") for c in sum_cols],
+        *([(F.lit(sign) * F.lead(_KEY).over(within)).alias(f"next_{order_col}")] if with_next else []),
+        *[F.lead(c).over(within).alias(f"next_{c}") for c in next_cols],
+    )

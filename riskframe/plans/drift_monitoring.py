@@ -167,7 +167,8 @@ def drift_proportion_z(spark: SparkSession, data_dir: str) -> DataFrame:
 def drift_wasserstein(spark: SparkSession, data_dir: str) -> DataFrame:
     """Normalised Wasserstein-1 distance per day and feature."""
     reference = baseline(spark, data_dir)
-    ref, cur = _test_inputs(spark, data_dir)
+    ref = D.reference_counts(reference, FEATURES)
+    cur = D.current_counts(daily_current(spark, data_dir), GROUP, FEATURES)
     return D.wasserstein_test(ref, cur, GROUP, D.baseline_moments(reference, FEATURES))
 
 

@@ -16,7 +16,7 @@ from riskframe.contract import FEATURES, ID_COLUMN, LABEL_COLUMN, TRAINING_RUN_S
 from riskframe.functions.labels import decision_label, risk_tier
 from riskframe.functions.numeric import mean_half_up, round_half_up
 from riskframe.operators.evaluate import evaluation_table, nested_report
-from riskframe.operators.prepare import PreparationState, fit_preparation, prepare_table, upload_matrix
+from riskframe.operators.prepare import PreparationState, prepare_table, upload_matrix
 from riskframe.operators.requests import OK as VECTOR_OK
 from riskframe.operators.runs import PROMOTION_GATE, TRAINING_GATE
 from riskframe.operators.scale import fit_scaler
@@ -37,7 +37,7 @@ from riskframe.operators.train import (
     score_vectors,
     training_frame,
 )
-from riskframe.plans.preparation import raw_customers
+from riskframe.plans.preparation import fitted_state, raw_customers
 from riskframe.plans.requests import parse_vectors as parsed_uploads
 from riskframe.plans.requests import unpack_requests
 from riskframe.session import new_work_dir, shared_root
@@ -69,7 +69,7 @@ def _partitions(spark: SparkSession, rows: int) -> int:
 def prepared_with_state(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame, PreparationState]:
     """(raw, prepared, fitted state) of the customer export; both tables cached for reuse."""
     raw = raw_customers(spark, data_dir)
-    state = fit_preparation(raw)
+    state = fitted_state(spark, data_dir)
     prepared = prepare_table(raw, state)
     return raw, prepared, state
 

@@ -82,6 +82,27 @@ def label_encode_categories(spark: SparkSession, data_dir: str) -> DataFrame:
     return category_codes(raw_customers(spark, data_dir), CATEGORY_COLUMNS)
 
 
+_FITTED: dict[tuple, PreparationState] = {}
+
+
+def fitted_state(spark: SparkSession, data_dir: str) -> PreparationState:
+    """The preparation fitted on the customer export of a data folder, fitted once per session
+    and export version (file size and modification time) and reused by every job after that."""
+    path = table_path(data_dir, "subscribers")
+    try:
+        info = os.stat(path)
+        version = (info.st_size, info.st_mtime_ns)
+    except OSError:
+        version = None
+    key = (spark.sparkContext.applicationId, os.path.abspath(path), version)
+    if version is None or key not in _FITTED:
+        state = fit_preparation(raw_customers(spark, data_dir))
+        if version is None:
+            return state
+        _FITTED[key] = state
+    return _FITTED[key]
+
+
 def fit_and_prepare(raw: DataFrame) -> tuple[DataFrame, PreparationState]:
     state = fit_preparation(raw)
     return prepare_table(raw, state), state
@@ -105,8 +126,7 @@ def prepare_training_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def prepared_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The prepared training table, computed without writing (for jobs that use it directly)."""
-    prepared, _ = fit_and_prepare(raw_customers(spark, data_dir))
-    return prepared
+    return prepare_table(raw_customers(spark, data_dir), fitted_state(spark, data_dir))
 
 
 def churn_rate_by_cohort(spark: SparkSession, data_dir: str) -> DataFrame:
