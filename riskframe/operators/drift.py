@@ -270,7 +270,10 @@ def distinct_union(ref_counts: DataFrame, cur_counts: DataFrame, group_cols: lis
         F.max_by("n", "value").alias("n_at_max_cur"),
     )
     per = per.join(ref_cols, C)
-    ref_at_max = ref_counts.select(C, F.col("value").alias("max_ref"), F.col("n").alias("r_at_max_ref"))
+    # One row per column: the baseline count at its largest value (bounded by the feature count).
+    ref_at_max = ref_counts.join(
+        _reference_columns(ref_counts).select(C, F.col("max_ref").alias("value")), [C, "value"]
+    ).select(C, F.col("value").alias("max_ref"), F.col("n").alias("r_at_max_ref"))
     per = per.join(F.broadcast(ref_at_max), [C, "max_ref"], "left")
     return per.withColumn("k_union", F.col("k_ref") + F.col("k_cur") - F.col("k_common"))
 

@@ -167,7 +167,9 @@ def dedupe_prediction_logs(spark: SparkSession, data_dir: str, out_dir: str | No
     """Clean the log, write it partitioned by log date and return the written rows."""
     clean = clean_prediction_log(spark, data_dir)
     target = os.path.join(out_dir or new_work_dir(spark, "clean-log"), "prediction_log")
-    write_parquet(clean.sortWithinPartitions("log_date"), target, partition_by=["log_date"])
+    # Range partitioning on (log_date, log_id) keeps a hot day spread over several tasks while
+    # each task writes files for only a few days.
+    write_parquet(clean.repartitionByRange("log_date", "log_id"), target, partition_by=["log_date"])
     written = spark.read.parquet(target)
     return written.select("log_id", "log_date", "logged_at", "ingested_at", "customer_id", "copies", "late")
 
