@@ -184,3 +184,13 @@ def statistical_drift_report(spark: SparkSession, data_dir: str) -> DataFrame:
     n_rows = reference.count()
     report = D.statistical_report(reference, daily_current(spark, data_dir), GROUP, FEATURES, n_rows)
     return report.select("day", "column_name", "test", "score", "drifted", "day_share", "dataset_drift")
+
+
+def drift_by_source(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean-shift drift of all logged rows of each source (api, batch, stream, ui), to see which
+    channel sends shifted feature rows."""
+    moments = D.baseline_moments(baseline(spark, data_dir), FEATURES)
+    current = log_rows(spark, data_dir, ["source", *FEATURES])
+    per_column = D.mean_shift(moments, current, ["source"], FEATURES)
+    summary = D.drift_summary(per_column, ["source"])
+    return summary.select("source", "drifted_columns", "total_columns", "drift_share", "dataset_drift_detected")

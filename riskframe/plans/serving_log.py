@@ -186,3 +186,19 @@ def positional_feature_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 19 logged feature values by position as a vector; rows with a null are not usable."""
     rows = log_rows(spark, data_dir, FEATURES)
     return positional_features(rows.select("log_id", *FEATURES), len(FEATURES), keep=["log_id"])
+
+
+def late_arrival_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per UTC day of logged_at: rows (each delivery once) and the shares that reached the log
+    store more than an hour, a day and a week after scoring, with the largest delay in seconds.
+    Sizes the lateness a stream over the log must tolerate."""
+    rows = log_rows(spark, data_dir, ["logged_at", "ingested_at"])
+    delay = (F.unix_micros("ingested_at") - F.unix_micros("logged_at")) / F.lit(1_000_000)
+    keyed = rows.select(utc_day("logged_at").alias("day"), delay.alias("d"))
+    return keyed.groupBy("day").agg(
+        F.count(F.lit(1)).alias("n_rows"),
+        F.avg((F.col("d") > 3_600).cast("double")).alias("late_hour_share"),
+        F.avg((F.col("d") > 86_400).cast("double")).alias("late_day_share"),
+        F.avg((F.col("d") > 7 * 86_400).cast("double")).alias("late_week_share"),
+        F.floor(F.max("d")).cast("long").alias("max_delay_seconds"),
+    )
