@@ -27,6 +27,15 @@ from riskframe.functions.ordered import running_totals
 MAX_LITERAL_CODES = 50_000
 
 
+def drop_columns(df: DataFrame, columns: list[str], strict: bool) -> DataFrame:
+    """Remove columns; with ``strict`` (training) a missing column is an error, otherwise
+    (scoring) it is ignored."""
+    missing = [c for c in columns if c not in df.columns]
+    if strict and missing:
+        raise ValueError(f"columns to drop are missing: {missing}")
+    return df.drop(*[c for c in columns if c in df.columns])
+
+
 def coerce_total_charges(df: DataFrame, source: str = DIRTY_NUMBER_COLUMN, target: str = "total_charges") -> DataFrame:
     """Add the parsed number of a text column (null when unparsable) and an ``is_missing`` flag."""
     return df.withColumn(target, parse_plain_decimal(source)).withColumn("is_missing", F.col(target).isNull())

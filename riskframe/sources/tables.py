@@ -76,6 +76,21 @@ def read_customer_csv(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
+def read_labeled(spark: SparkSession, path: str, label: str) -> tuple[DataFrame, list[str]]:
+    """A processed table written as headered CSV parts: the rows and the feature columns (every
+    column except the label). All CSV parts of the folder are read; a folder without one fails."""
+    jvm = spark.sparkContext._jvm
+    folder = jvm.org.apache.hadoop.fs.Path(path)
+    fs = folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    statuses = fs.globStatus(jvm.org.apache.hadoop.fs.Path(path.rstrip("/") + "/*.csv"))
+    if statuses is None or len(statuses) == 0:
+        raise FileNotFoundError(f"no CSV file in {path}")
+    df = spark.read.option("header", True).option("inferSchema", True).option("pathGlobFilter", "*.csv").csv(path)
+    if label not in df.columns:
+        raise ValueError(f"label column {label} is missing")
+    return df, [c for c in df.columns if c != label]
+
+
 def write_csv(df: DataFrame, path: str) -> None:
     """Write rows with a header, replacing earlier output at the path."""
     (
