@@ -20,6 +20,7 @@ from riskframe.operators.prepare import (
     fit_preparation,
     fit_total_charges_median,
     prepare_table,
+    profile,
     state_frames,
     upload_matrix,
 )
@@ -114,7 +115,9 @@ def write_prepared(spark: SparkSession, prepared: DataFrame, state: PreparationS
     codes_df, medians_df = state_frames(spark, state)
     write_parquet(codes_df.coalesce(1), os.path.join(out_dir, "category_codes"))
     write_parquet(medians_df.coalesce(1), os.path.join(out_dir, "medians"))
-    return spark.read.parquet(os.path.join(out_dir, "prepared"))
+    written = spark.read.parquet(os.path.join(out_dir, "prepared"))
+    profile(written).coalesce(1).write.mode("overwrite").json(os.path.join(out_dir, "profile"))
+    return written
 
 
 def prepare_training_table(spark: SparkSession, data_dir: str) -> DataFrame:
