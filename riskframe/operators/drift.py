@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from riskframe.functions.numeric import round_half_up
 from riskframe.functions.ordered import running_totals
 from riskframe.functions.stats import chi_square_p_value, erfc, kolmogorov_p_value
+from riskframe.session import shared_root
 
 MEAN_SHIFT_LIMIT = 2.0
 SHARE_THRESHOLD = 0.20
@@ -414,8 +415,10 @@ def statistical_report(
     else Jensen-Shannon. Distinct values are counted over both sides. A group drifts as a
     dataset when at least half of the columns drift.
     """
-    ref_counts = reference_counts(reference, features).cache()
-    cur_counts = current_counts(current, group_cols, features).cache()
+    # Both count tables feed several tests: write them once as checkpoints (lineage cut).
+    shared_root(reference.sparkSession)
+    ref_counts = reference_counts(reference, features).checkpoint(eager=True)
+    cur_counts = current_counts(current, group_cols, features).checkpoint(eager=True)
     kinds = distinct_union(ref_counts, cur_counts, group_cols).select(*group_cols, C, "k_union")
     small = reference_rows <= SMALL_BASELINE_ROWS
     keys = [*group_cols, C]

@@ -104,11 +104,6 @@ def fitted_state(spark: SparkSession, data_dir: str) -> PreparationState:
     return _FITTED[key]
 
 
-def fit_and_prepare(raw: DataFrame) -> tuple[DataFrame, PreparationState]:
-    state = fit_preparation(raw)
-    return prepare_table(raw, state), state
-
-
 def write_prepared(spark: SparkSession, prepared: DataFrame, state: PreparationState, out_dir: str) -> DataFrame:
     """Write the prepared table and its fitted state, replacing earlier output; read it back."""
     write_parquet(prepared, os.path.join(out_dir, "prepared"))
@@ -123,8 +118,8 @@ def write_prepared(spark: SparkSession, prepared: DataFrame, state: PreparationS
 def prepare_training_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raw export to the all-numeric training table, written with its fitted state."""
     raw = raw_customers(spark, data_dir)
-    prepared, state = fit_and_prepare(raw)
-    return write_prepared(spark, prepared, state, new_work_dir(spark, "prepared"))
+    state = fitted_state(spark, data_dir)
+    return write_prepared(spark, prepare_table(raw, state), state, new_work_dir(spark, "prepared"))
 
 
 def prepared_customers(spark: SparkSession, data_dir: str) -> DataFrame:
