@@ -17,12 +17,22 @@ from pyspark.sql import SparkSession
 _CHECKPOINT_KEY = "spark.checkpoint.dir"
 
 
-def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app_name: str = "riskframe") -> SparkSession:
-    """A session configured the way the jobs expect: UTC, AQE on, no web UI."""
+def build_session(
+    master: str | None = "local[*]", shuffle_partitions: int | None = 8, app_name: str = "riskframe"
+) -> SparkSession:
+    """A session configured the way the jobs expect: UTC, AQE on, no web UI.
+
+    With ``master=None`` the cluster manager and partition count given by spark-submit are used.
+    """
+    builder = SparkSession.builder if master is None else SparkSession.builder.master(master)
+    if shuffle_partitions is not None:
+        builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
+    if master is not None and master.startswith("local"):
+        # In local mode the driver is the only executor.
+        builder = builder.config("spark.driver.memory", "8g")
     spark = (
-        SparkSession.builder.master(master)
+        builder
         .appName(app_name)
-        .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
@@ -30,7 +40,6 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app_nam
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.sql.execution.arrow.pyspark.enabled", "true")
-        .config("spark.driver.memory", "8g")
         .config("spark.cleaner.referenceTracking.cleanCheckpoints", "true")
         .getOrCreate()
     )
@@ -38,6 +47,7 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app_nam
     return spark
 
 
+
 def shared_root(spark: SparkSession) -> str:
     """The shared folder for written tables: the session's checkpoint directory.
 
