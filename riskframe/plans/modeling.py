@@ -283,7 +283,8 @@ def train_select_and_gate(spark: SparkSession, data_dir: str, enforce_gate: bool
 def published_bundle(spark: SparkSession, data_dir: str) -> Bundle:
     """The bundle published for this data, trained and published first if there is none yet."""
     path = bundle_path(spark, data_dir)
-    if not _exists(spark, os.path.join(path, "manifest")):
+    complete = all(_exists(spark, os.path.join(path, part)) for part in ("manifest", "model", "scaler", "candidates"))
+    if not complete:
         train_and_publish(spark, data_dir, enforce_gate=False)
     return load_bundle(spark, path)
 
