@@ -326,12 +326,18 @@ def model_bundle_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def evaluate_bundle(bundle: Bundle, raw: DataFrame) -> DataFrame:
+    """Score every row of a raw export with the bundle's preparation and model; one evaluation
+    record (counts, six threshold metrics, ROC AUC, average precision, rounded)."""
+    prepared = prepare_table(raw, bundle.preparation)
+    scored = score_features(bundle, prepared.withColumnRenamed(LABEL_COLUMN, "label"), ["label"])
+    return evaluation_table(scored, "label", "predicted_churn", "churn_probability")
+
+
 def evaluate_saved_model(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Score the whole prepared table with the published bundle and write the evaluation report."""
     bundle = published_bundle(spark, data_dir)
-    _, prepared = _prepared_for_bundle(spark, data_dir, bundle)
-    scored = score_features(bundle, prepared.withColumnRenamed(LABEL_COLUMN, "label"), ["label"])
-    report = evaluation_table(scored, "label", "predicted_churn", "churn_probability")
+    report = evaluate_bundle(bundle, raw_customers(spark, data_dir))
     target = os.path.join(out_dir or new_work_dir(spark, "evaluation"), "evaluation")
     write_json(nested_report(report).coalesce(1), target)
     return report
@@ -361,28 +367,30 @@ def score_customer_upload(spark: SparkSession, data_dir: str, out_dir: str | Non
         .option("header", True).csv(os.path.join(target, "scored"))
 
 
-def score_request_log(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every valid request vector scored with the published bundle; error rows pass through."""
-    bundle = published_bundle(spark, data_dir)
-    vectors = unpack_requests(spark, data_dir)
+def score_request_rows(bundle: Bundle, vectors: DataFrame) -> DataFrame:
+    """Score the valid unpacked request vectors; error rows pass through with null results."""
     good = vectors.where(F.col("error").isNull())
     scored = score_vectors(bundle, good, "features", ["request_id", "vector_index"]).select(
-        "request_id", "vector_index", F.col("predicted_churn").alias("churn"), "churn_probability"
+        "request_id", "vector_index", F.lit(None).cast("string").alias("error"),
+        F.col("predicted_churn").alias("churn"), "churn_probability",
     )
     bad = vectors.where(F.col("error").isNotNull()).select(
         "request_id", "vector_index", "error", F.lit(None).cast("int").alias("churn"),
         F.lit(None).cast("double").alias("churn_probability"),
     )
-    ok = scored.select("request_id", "vector_index", F.lit(None).cast("string").alias("error"), "churn", "churn_probability")
-    out = ok.unionByName(bad)
+    out = scored.unionByName(bad)
     return out.withColumn("label", F.when(F.col("error").isNull(), decision_label("churn")))
 
 
-def score_vector_uploads(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Valid pasted vectors scored with the published bundle: class, probability, label, tier."""
-    bundle = published_bundle(spark, data_dir)
-    lines = parsed_uploads(spark, data_dir).where(F.col("status") == VECTOR_OK)
-    scored = score_vectors(bundle, lines, "values", ["upload_id", "line_no"])
+def score_request_log(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every valid request vector scored with the published bundle; error rows pass through."""
+    return score_request_rows(published_bundle(spark, data_dir), unpack_requests(spark, data_dir))
+
+
+def score_vector_lines(bundle: Bundle, lines: DataFrame) -> DataFrame:
+    """Score the parsed upload lines whose status is ok: class, probability, label and tier."""
+    ok = lines.where(F.col("status") == VECTOR_OK)
+    scored = score_vectors(bundle, ok, "values", ["upload_id", "line_no"])
     return scored.select(
         "upload_id",
         "line_no",
@@ -393,6 +401,11 @@ def score_vector_uploads(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def score_vector_uploads(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Valid pasted vectors scored with the published bundle: class, probability, label, tier."""
+    return score_vector_lines(published_bundle(spark, data_dir), parsed_uploads(spark, data_dir))
+
+
 def risk_by_segment(spark: SparkSession, data_dir: str, trees: int = SEGMENT_FOREST_TREES) -> DataFrame:
     """Customers per contract type and risk tier under a freshly trained 20-tree forest."""
     exp = Experiment(spark, data_dir)

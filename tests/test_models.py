@@ -93,3 +93,57 @@ def test_stream_logs_exactly_the_batch_result(spark, trained, tmp_path):
     assert got == want
     days = logged.select("log_date", F.to_date("received_at").alias("d")).where(F.col("log_date") != F.col("d"))
     assert days.count() == 0
+
+
+def test_evaluation_counts_and_metrics_agree(spark, trained):
+    from riskframe.plans.preparation import raw_customers as raw_of
+
+    _, bundle, _ = trained
+    raw = raw_of(spark, data_dir("sf0.001"))
+    r = modeling.evaluate_bundle(bundle, raw).first()
+    assert r["tn"] + r["fp"] + r["fn"] + r["tp"] == r["dataset_size"] == raw.count()
+    assert r["accuracy"] == round((r["tp"] + r["tn"]) / r["dataset_size"], 4)
+    recall = r["tp"] / (r["tp"] + r["fn"]) if r["tp"] + r["fn"] else 0.0
+    assert r["recall"] == round(recall, 4)
+    for m in ("accuracy", "balanced_accuracy", "precision", "recall", "f1", "roc_auc", "average_precision"):
+        assert 0.0 <= r[m] <= 1.0
+
+
+def test_request_and_upload_scoring_laws(spark, trained):
+    from riskframe.plans.requests import parse_vectors
+
+    _, bundle, _ = trained
+    folder = data_dir("sf0.001")
+    vectors = unpack_requests(spark, folder)
+    scored = modeling.score_request_rows(bundle, vectors).collect()
+    assert len(scored) == vectors.count()
+    for r in scored:
+        if r["error"] is None:
+            assert 0.0 <= r["churn_probability"] <= 1.0
+            assert r["churn"] == int(r["churn_probability"] > 0.5)
+            assert r["label"] == ("Will Churn" if r["churn"] == 1 else "Will Stay")
+        else:
+            assert r["churn"] is None and r["churn_probability"] is None and r["label"] is None
+    lines = parse_vectors(spark, folder)
+    uploads = modeling.score_vector_lines(bundle, lines)
+    by_vector = {}
+    joined = uploads.join(lines.select("upload_id", "line_no", "values"), ["upload_id", "line_no"]).collect()
+    assert len(joined) == lines.where(F.col("status") == "ok").count()
+    for r in joined:
+        key = tuple(r["values"])
+        assert by_vector.setdefault(key, r["churn_probability"]) == r["churn_probability"]
+
+
+def test_risk_by_segment_laws(spark):
+    folder = data_dir("sf0.001")
+    rows = modeling.risk_by_segment(spark, folder).collect()
+    raw = modeling.raw_customers(spark, folder)
+    per_contract = {r["Contract"]: r["count"] for r in raw.groupBy("Contract").count().collect()}
+    totals = {}
+    for r in rows:
+        totals[r["contract"]] = totals.get(r["contract"], 0) + r["customers"]
+        if r["risk_tier"] == "HIGH":
+            assert r["mean_probability"] >= 0.7
+        if r["risk_tier"] == "LOW":
+            assert r["mean_probability"] < 0.35
+    assert totals == per_contract

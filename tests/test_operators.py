@@ -316,3 +316,26 @@ def test_unpack_events_shapes(spark):
     assert got[(10, 0)] == ("malformed", None)
     assert got[(11, 0)] == ("no_features", None)
     assert got[(12, 0)] == ("non_numeric", None)
+
+
+def test_statistical_report_dispatch(spark):
+    rng = random.Random(21)
+    ref = spark.createDataFrame([(float(rng.randint(0, 1)), float(rng.randint(0, 3)), rng.random()) for _ in range(400)],
+                                "a double, b double, c double")
+    cur = spark.createDataFrame([(d, float(rng.randint(0, 1)), float(rng.randint(0, 3)), rng.random() + 0.3 * d)
+                                 for d in range(3) for _ in range(60)], "day int, a double, b double, c double")
+    feats = ["a", "b", "c"]
+    small = {(r["day"], r["column_name"]): r for r in D.statistical_report(ref, cur, ["day"], feats, 400).collect()}
+    assert {r["test"] for r in small.values()} == {"proportion_z", "chi_square", "ks"}
+    assert all(small[(d, "a")]["test"] == "proportion_z" and small[(d, "b")]["test"] == "chi_square" for d in range(3))
+    rc, cc = D.reference_counts(ref, feats), D.current_counts(cur, ["day"], feats)
+    ks = {(r["day"], r["column_name"]): r["p_value"] for r in D.ks_test(rc, cc, ["day"]).collect()}
+    for d in range(3):
+        assert small[(d, "c")]["score"] == pytest.approx(ks[(d, "c")])
+    large = D.statistical_report(ref, cur, ["day"], feats, 5000).collect()
+    assert {r["test"] for r in large} == {"jensen_shannon", "wasserstein"}
+    for d in range(3):
+        day_rows = [r for r in large if r["day"] == d]
+        drifted = sum(1 for r in day_rows if r["drifted"])
+        assert all(r["day_share"] == pytest.approx(drifted / 3) for r in day_rows)
+        assert all(r["dataset_drift"] == (drifted * 2 >= 3) for r in day_rows)
