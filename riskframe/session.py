@@ -56,6 +56,8 @@ def shared_root(spark: SparkSession) -> str:
     """
     configured = spark.conf.get(_CHECKPOINT_KEY, None) or spark.sparkContext.getCheckpointDir()
     if configured:
+        if spark.sparkContext.getCheckpointDir() is None:
+            spark.sparkContext.setCheckpointDir(configured)
         if configured.startswith("file:"):
             configured = configured[len("file:"):]
         return configured

@@ -339,3 +339,47 @@ def test_statistical_report_dispatch(spark):
         drifted = sum(1 for r in day_rows if r["drifted"])
         assert all(r["day_share"] == pytest.approx(drifted / 3) for r in day_rows)
         assert all(r["dataset_drift"] == (drifted * 2 >= 3) for r in day_rows)
+
+
+def test_five_customer_fixture_prepares_as_expected(spark):
+    # Five made-up customers (the classic preprocessing fixture), one with a blank TotalCharges.
+    from riskframe.contract import FEATURES, RAW_CUSTOMER_SCHEMA
+    from riskframe.operators.prepare import prepare
+
+    base = {f.name: None for f in RAW_CUSTOMER_SCHEMA.fields}
+    rows = []
+    spec = [
+        ("0001", "Female", 0, "Yes", "No", 1, "No", "DSL", "Month-to-month", 29.85, "29.85", "Yes"),
+        ("0002", "Male", 0, "No", "No", 34, "Yes", "Fiber optic", "One year", 56.95, "1889.5", "No"),
+        ("0003", "Male", 1, "No", "Yes", 2, "Yes", "DSL", "Month-to-month", 53.85, " ", "Yes"),
+        ("0004", "Female", 0, "Yes", "No", 45, "Yes", "Fiber optic", "Two year", 42.30, "1840.75", "No"),
+        ("0005", "Male", 1, "No", "Yes", 8, "Yes", "No", "One year", 70.70, "151.65", "No"),
+    ]
+    for cid, g, sc, pa, de, te, ph, inet, con, mc, tc, ch in spec:
+        r = dict(base)
+        r.update(customerID=cid, gender=g, SeniorCitizen=sc, Partner=pa, Dependents=de, tenure=te, PhoneService=ph,
+                 InternetService=inet, Contract=con, MonthlyCharges=mc, TotalCharges=tc, Churn=ch)
+        rows.append(tuple(r[f.name] for f in RAW_CUSTOMER_SCHEMA.fields))
+    raw = spark.createDataFrame(rows, RAW_CUSTOMER_SCHEMA)
+    prepared, _ = prepare(raw)
+    out = {r["customerID"]: r for r in prepared.collect()}
+    assert prepared.columns == ["customerID", *FEATURES, "Churn"]
+    assert [out[k]["gender"] for k in sorted(out)] == [0, 1, 1, 0, 1]
+    assert [out[k]["InternetService"] for k in sorted(out)] == [0, 1, 0, 1, 2]
+    assert [out[k]["Contract"] for k in sorted(out)] == [0, 1, 0, 2, 1]
+    assert [out[k]["Churn"] for k in sorted(out)] == [1, 0, 1, 0, 0]
+    assert out["0003"]["TotalCharges"] == pytest.approx(996.2)
+    assert all(v is not None for r in out.values() for v in r)
+
+
+def test_scoring_request_shapes(spark):
+    # Made-up scoring requests: a single vector, a batch of two, and an empty request.
+    events = [
+        (1, '{"features": [' + ", ".join(["0"] * 19) + "]}"),
+        (2, '{"instances": [[' + ", ".join(["0"] * 19) + "], [" + ", ".join(["1"] * 19) + "]]}"),
+        (3, "{}"),
+    ]
+    df = spark.createDataFrame(events, "request_id long, event string")
+    got = sorted((r["request_id"], r["vector_index"], r["error"], len(r["features"] or [])) for r in
+                 unpack_events(df, "event", 19, ["request_id"]).collect())
+    assert got == [(1, 0, None, 19), (2, 0, None, 19), (2, 1, None, 19), (3, 0, "no_features", 0)]
