@@ -10,11 +10,12 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from riskframe.functions.numeric import day_start, utc_period_start
 from riskframe.operators.dedupe import distinct_by_key
+from riskframe.session import shared_root
 
 NAMESPACE = "Churn/Scoring"
 DRIFT_METRIC = "DriftShare"
@@ -105,24 +106,45 @@ def period_series(values: DataFrame, rule: AlarmRule) -> DataFrame:
 
 
 def rule_states(values: DataFrame, rule: AlarmRule) -> DataFrame:
-    """Per period: value, breach and state (ALARM when the last N periods all breach)."""
-    series = period_series(values, rule).withColumn("breach", rule.breach("value"))
-    last_n = Window.partitionBy(F.lit(rule.name)).orderBy("period_start").rowsBetween(1 - rule.periods, 0)
-    run = F.sum(F.col("breach").cast("int")).over(last_n)
-    state = F.when(run == rule.periods, F.lit("ALARM")).otherwise(F.lit("OK"))
-    return series.select(F.lit(rule.name).alias("rule"), "period_start", "value", "breach", state.alias("state"))
+    """Per period: value, breach and state (ALARM when the last N periods all breach).
+
+    No window is used: each breaching period votes for itself and the N - 1 periods after it
+    (a fan-out of N rows), and a period is in ALARM when it collects N votes. The work is an
+    explode and an aggregate, spread over all tasks, however long the series.
+    """
+    # One row per period: small, and used twice below, so written once as a checkpoint.
+    shared_root(values.sparkSession)
+    series = period_series(values, rule).withColumn("breach", rule.breach("value")).checkpoint(eager=True)
+    offsets = F.sequence(F.lit(0), F.lit(rule.periods - 1))
+    votes = series.where(F.col("breach")).select(
+        F.explode(
+            F.transform(offsets, lambda k: F.col("period_start") + F.make_dt_interval(secs=k * rule.period_seconds))
+        ).alias("period_start")
+    ).groupBy("period_start").agg(F.count(F.lit(1)).alias("__votes"))
+    joined = series.join(votes, "period_start", "left")
+    state = F.when(F.coalesce(F.col("__votes"), F.lit(0)) == rule.periods, F.lit("ALARM")).otherwise(F.lit("OK"))
+    return joined.select(F.lit(rule.name).alias("rule"), "period_start", "value", "breach", state.alias("state"))
 
 
 def with_transitions(states: DataFrame, rules: list[AlarmRule]) -> DataFrame:
-    """Mark entries into ALARM, and recoveries for rules that report them (start state OK)."""
+    """Mark entries into ALARM, and recoveries for rules that report them (start state OK).
+
+    The previous period's state comes from an equi-join on the period shifted by one length.
+    """
     recovering = [r.name for r in rules if r.reports_recovery]
-    order = Window.partitionBy("rule").orderBy("period_start")
-    before = F.coalesce(F.lag("state").over(order), F.lit("OK"))
+    lengths = F.create_map(*[x for r in rules for x in (F.lit(r.name), F.lit(r.period_seconds))])
+    following = states.select(
+        "rule",
+        (F.col("period_start") + F.make_dt_interval(secs=F.element_at(lengths, F.col("rule")))).alias("period_start"),
+        F.col("state").alias("__before"),
+    )
+    joined = states.join(following, ["rule", "period_start"], "left")
+    before = F.coalesce(F.col("__before"), F.lit("OK"))
     transition = (
         F.when((F.col("state") == "ALARM") & (before == "OK"), F.lit("ALARM"))
         .when((F.col("state") == "OK") & (before == "ALARM") & F.col("rule").isin(recovering), F.lit("OK"))
     )
-    return states.withColumn("transition", transition)
+    return joined.withColumn("transition", transition).drop("__before")
 
 
 def transitions_and_current(states: DataFrame) -> DataFrame:
