@@ -180,7 +180,7 @@ def select_best_candidate(spark: SparkSession, data_dir: str) -> DataFrame:
     The search runs (and publishes its bundle) when no published search exists for the data.
     """
     published_bundle(spark, data_dir)
-    frame = spark.read.parquet(os.path.join(bundle_path(spark, data_dir), "candidates"))
+    frame = spark.read.parquet(os.path.join(latest_bundle_path(spark, data_dir), "candidates"))
     return frame.select("candidate", "n_trees", "max_depth", "learning_rate", "min_leaf", "val_accuracy", "selected")
 
 
@@ -248,7 +248,7 @@ def train_and_publish(spark: SparkSession, data_dir: str, backend: str = BOOSTIN
         params = {k: v for k, v in asdict(winner["params"]).items()}
         params["backend"] = backend
         bundle = exp.bundle(backend, model, metrics, params, run_id)
-        path = path or bundle_path(spark, data_dir)
+        path = path or os.path.join(bundle_path(spark, data_dir), run_id)
         save_bundle(spark, bundle, path)
         append_run(spark, {
             "run_id": run_id, "status": "FINISHED" if passed else "FAILED", "start_time": started,
@@ -259,7 +259,7 @@ def train_and_publish(spark: SparkSession, data_dir: str, backend: str = BOOSTIN
         frame = _candidate_frame(
             spark, rows, {winner["candidate"]: {"test_accuracy": test_accuracy, "passed_gate": passed}}
         )
-        frame.coalesce(1).write.mode("overwrite").parquet(os.path.join(path, "candidates"))
+        frame.coalesce(1).write.parquet(os.path.join(path, "candidates"))
         frame = spark.read.parquet(os.path.join(path, "candidates"))
         if enforce_gate and not passed:
             raise GateFailed(f"test accuracy {test_accuracy:.4f} is below the {gate} gate")
@@ -280,12 +280,34 @@ def train_select_and_gate(spark: SparkSession, data_dir: str, enforce_gate: bool
     )
 
 
+BUNDLE_PARTS = ("manifest", "model", "scaler", "candidates")
+
+
+def latest_bundle_path(spark: SparkSession, data_dir: str) -> str | None:
+    """The newest complete bundle published for this data (bundles live in one folder per run
+    and are never replaced), or None."""
+    root = bundle_path(spark, data_dir)
+    if not _exists(spark, root):
+        return None
+    jvm = spark.sparkContext._jvm
+    folder = jvm.org.apache.hadoop.fs.Path(root)
+    fs = folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    newest, newest_time = None, -1
+    for status in fs.listStatus(folder):
+        path = status.getPath().toString()
+        if not status.isDirectory() or not all(_exists(spark, os.path.join(path, p)) for p in BUNDLE_PARTS):
+            continue
+        written = fs.getFileStatus(jvm.org.apache.hadoop.fs.Path(os.path.join(path, "candidates"))).getModificationTime()
+        if written > newest_time:
+            newest, newest_time = path, written
+    return newest
+
+
 def published_bundle(spark: SparkSession, data_dir: str) -> Bundle:
-    """The bundle published for this data, trained and published first if there is none yet."""
-    path = bundle_path(spark, data_dir)
-    complete = all(_exists(spark, os.path.join(path, part)) for part in ("manifest", "model", "scaler", "candidates"))
-    if not complete:
-        train_and_publish(spark, data_dir, enforce_gate=False)
+    """The newest bundle published for this data, trained and published first if there is none."""
+    path = latest_bundle_path(spark, data_dir)
+    if path is None:
+        _, _, path = train_and_publish(spark, data_dir, enforce_gate=False)
     return load_bundle(spark, path)
 
 
@@ -362,7 +384,7 @@ def score_customer_upload(spark: SparkSession, data_dir: str, out_dir: str | Non
         F.count_if(F.col("predicted_churn") == 1).alias("predicted_churners"),
         mean_half_up("churn_probability", 4).alias("mean_probability"),
     )
-    totals.write.mode("overwrite").json(os.path.join(target, "totals"))
+    totals.write.json(os.path.join(target, "totals"))
     return spark.read.schema("customerID string, predicted_churn int, churn_probability double, risk_tier string") \
         .option("header", True).csv(os.path.join(target, "scored"))
 

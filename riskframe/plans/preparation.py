@@ -111,7 +111,7 @@ def write_prepared(spark: SparkSession, prepared: DataFrame, state: PreparationS
     write_parquet(codes_df.coalesce(1), os.path.join(out_dir, "category_codes"))
     write_parquet(medians_df.coalesce(1), os.path.join(out_dir, "medians"))
     written = spark.read.parquet(os.path.join(out_dir, "prepared"))
-    profile(written).coalesce(1).write.mode("overwrite").json(os.path.join(out_dir, "profile"))
+    profile(written).coalesce(1).write.json(os.path.join(out_dir, "profile"))
     return written
 
 

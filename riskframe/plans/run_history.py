@@ -17,8 +17,8 @@ from riskframe.operators.runs import (
     with_gates,
 )
 from riskframe.operators.evaluate import quality_gate
-from riskframe.session import new_work_dir
-from riskframe.sources.tables import read_table, write_parquet
+from riskframe.session import new_work_dir, shared_root
+from riskframe.sources.tables import read_table
 
 
 def training_runs(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -59,37 +59,49 @@ def run_durations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def register_versions(spark: SparkSession, runs: DataFrame, registry_dir: str, threshold: float = PROMOTION_GATE) -> DataFrame:
-    """Append the newly qualifying runs to a registry table without renumbering existing versions.
+    """Append the newly qualifying runs to an append-only registry without renumbering.
 
-    New versions continue after each model's highest registered version; the latest pointer
-    (``is_latest``) is rewritten so that only each model's newest version carries it.
+    New versions continue after each model's highest registered version. Nothing is rewritten:
+    versions are appended, every move of a model's latest pointer is appended to a pointer log,
+    and ``is_latest`` is derived when the registry is read.
     """
     path = os.path.join(registry_dir, "versions")
     acc = entry_value("metrics", "accuracy")
     qualifying = runs.where((F.col("status") == "FINISHED") & quality_gate(acc, threshold)).select(
         "model_name", "run_id", "start_time", acc.alias("accuracy")
     )
-    try:
-        existing = spark.read.parquet(path).cache()
-        existing.count()
-    except Exception:
-        existing = None
+    existing = _read_or_none(spark, path)
     if existing is None:
-        combined = number_versions(qualifying)
+        numbered = number_versions(qualifying)
     else:
         fresh = qualifying.join(existing.select("run_id"), "run_id", "left_anti")
         base = existing.groupBy("model_name").agg(F.max("version").alias("base"))
-        numbered = number_versions(fresh, first_version=base).drop("is_latest")
-        kept = existing.drop("is_latest")
-        union = kept.unionByName(numbered)
-        newest = union.groupBy("model_name").agg(F.max("version").alias("__max"))
-        combined = union.join(newest, "model_name").withColumn("is_latest", F.col("version") == F.col("__max")).drop("__max")
-    staged = os.path.join(registry_dir, "staged")
-    write_parquet(combined, staged)
-    write_parquet(spark.read.parquet(staged), path)
-    if existing is not None:
-        existing.unpersist()
-    return spark.read.parquet(path).select("model_name", "version", "run_id", "start_time", "accuracy", "is_latest")
+        numbered = number_versions(fresh, first_version=base)
+    shared_root(spark)
+    added = numbered.select("model_name", "version", "run_id", "start_time", "accuracy").checkpoint(eager=True)
+    added.write.mode("append").parquet(path)
+    moves = added.groupBy("model_name").agg(F.max("version").alias("version")).withColumn(
+        "moved_at", F.current_timestamp()
+    )
+    moves.write.mode("append").parquet(os.path.join(registry_dir, "latest_pointer"))
+    return registry_view(spark, registry_dir)
+
+
+def registry_view(spark: SparkSession, registry_dir: str) -> DataFrame:
+    """The registry with ``is_latest`` on each model's highest version."""
+    versions = spark.read.parquet(os.path.join(registry_dir, "versions"))
+    newest = versions.groupBy("model_name").agg(F.max("version").alias("__max"))
+    return versions.join(newest, "model_name").select(
+        "model_name", "version", "run_id", "start_time", "accuracy", (F.col("version") == F.col("__max")).alias("is_latest")
+    )
+
+
+def _read_or_none(spark: SparkSession, path: str) -> DataFrame | None:
+    jvm = spark.sparkContext._jvm
+    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
+    if not hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hadoop_path):
+        return None
+    return spark.read.parquet(path)
 
 
 def registry_job(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -91,10 +91,11 @@ def read_labeled(spark: SparkSession, path: str, label: str) -> tuple[DataFrame,
     return df, [c for c in df.columns if c != label]
 
 
-def write_csv(df: DataFrame, path: str) -> None:
-    """Write rows with a header, replacing earlier output at the path."""
+def write_csv(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
+    """Write rows with a header. Jobs write each run's output to a new folder, so the default
+    refuses to touch an existing path."""
     (
-        df.write.mode("overwrite")
+        df.write.mode(mode)
         .option("header", True)
         .option("ignoreLeadingWhiteSpace", False)
         .option("ignoreTrailingWhiteSpace", False)
@@ -102,15 +103,15 @@ def write_csv(df: DataFrame, path: str) -> None:
     )
 
 
-def write_parquet(df: DataFrame, path: str, partition_by: list[str] | None = None, mode: str = "overwrite") -> None:
+def write_parquet(df: DataFrame, path: str, partition_by: list[str] | None = None, mode: str = "errorifexists") -> None:
     writer = df.write.mode(mode)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
 
 
-def write_json(df: DataFrame, path: str, mode: str = "overwrite") -> None:
-    """Write records as JSON lines: 'overwrite' replaces a report, 'append' adds to a history."""
+def write_json(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
+    """Write records as JSON lines; 'append' adds to a history."""
     df.write.mode(mode).json(path)
 
 

@@ -383,3 +383,27 @@ def test_scoring_request_shapes(spark):
     got = sorted((r["request_id"], r["vector_index"], r["error"], len(r["features"] or [])) for r in
                  unpack_events(df, "event", 19, ["request_id"]).collect())
     assert got == [(1, 0, None, 19), (2, 0, None, 19), (2, 1, None, 19), (3, 0, "no_features", 0)]
+
+
+def test_registry_appends_without_renumbering(spark, tmp_path):
+    import datetime
+
+    from riskframe.plans.run_history import register_versions
+
+    t0 = datetime.datetime(2026, 1, 1, tzinfo=datetime.timezone.utc)
+    schema = (
+        "run_id string, status string, start_time timestamp, model_name string, "
+        "metrics array<struct<key:string,value:double>>"
+    )
+
+    def runs(rows):
+        return spark.createDataFrame(
+            [(r, s, t0 + datetime.timedelta(days=d), "m", [("accuracy", a)]) for r, s, d, a in rows], schema
+        )
+
+    root = str(tmp_path / "registry")
+    first = register_versions(spark, runs([("a", "FINISHED", 1, 0.81), ("b", "FINISHED", 2, 0.7), ("c", "FAILED", 3, 0.9)]), root)
+    assert {(r["run_id"], r["version"], r["is_latest"]) for r in first.collect()} == {("a", 1, True)}
+    second = register_versions(spark, runs([("a", "FINISHED", 1, 0.81), ("d", "FINISHED", 0, 0.85), ("e", "FINISHED", 5, 0.79996)]), root)
+    got = {(r["run_id"], r["version"], r["is_latest"]) for r in second.collect()}
+    assert got == {("a", 1, False), ("d", 2, False), ("e", 3, True)}
