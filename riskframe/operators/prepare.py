@@ -192,13 +192,17 @@ def prepare(df: DataFrame) -> tuple[DataFrame, PreparationState]:
     return prepare_table(df, state), state
 
 
-def upload_matrix(df: DataFrame, state: PreparationState) -> DataFrame:
-    """Align a raw upload to the contract as doubles: absent features 0.0, missing values 0.0."""
+def upload_matrix(df: DataFrame, state: PreparationState, carry: dict[str, str] | None = None) -> DataFrame:
+    """Align a raw upload to the contract as doubles: absent features 0.0, missing values 0.0.
+
+    ``carry`` keeps raw columns next to the features (output name to raw column).
+    """
     prepared = prepare_table(
-        _with_absent_features(df), state, keep_id=ID_COLUMN in df.columns, with_label=False
+        _with_absent_features(df), state, keep_id=ID_COLUMN in df.columns, with_label=False, carry=carry
     )
     cols = [F.col(ID_COLUMN)] if ID_COLUMN in df.columns else []
     cols += [F.coalesce(F.col(c).cast("double"), F.lit(0.0)).alias(c) for c in FEATURES]
+    cols += [F.col(name) for name in (carry or {})]
     return prepared.select(*cols)
 
 

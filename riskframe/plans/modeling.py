@@ -366,27 +366,46 @@ def evaluate_saved_model(spark: SparkSession, data_dir: str, out_dir: str | None
 
 
 def score_upload(bundle: Bundle, upload: DataFrame) -> DataFrame:
-    """Score a raw upload with the bundle's stored medians and codes (unseen values get code k)."""
-    matrix = upload_matrix(upload.drop(LABEL_COLUMN) if LABEL_COLUMN in upload.columns else upload, bundle.preparation)
-    scored = score_features(bundle, matrix, [ID_COLUMN])
-    return scored.withColumn("risk_tier", risk_tier("churn_probability"))
+    """Score a raw upload with the bundle's stored medians and codes (unseen values get code k).
+
+    Every input column is carried unchanged, followed by predicted_churn, churn_probability and
+    risk_tier. The label, if present, is carried but not used.
+    """
+    raw_cols = [c for c in upload.columns]
+    carry = {f"__raw_{i}": c for i, c in enumerate(raw_cols)}
+    matrix = upload_matrix(upload, bundle.preparation, carry=carry)
+    scored = score_features(bundle, matrix, list(carry))
+    return scored.select(
+        *[F.col(k).alias(c) for k, c in carry.items()],
+        "predicted_churn",
+        "churn_probability",
+        risk_tier("churn_probability").alias("risk_tier"),
+    )
 
 
 def score_customer_upload(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Raw customers scored with the published bundle: class, probability and tier per row."""
+    """Raw customers scored with the published bundle: class, probability and tier per row.
+
+    The scored rows (all input columns plus the three results) are written with a header, and
+    the rows scored, predicted churners and mean probability are reported next to them.
+    """
     bundle = published_bundle(spark, data_dir)
     upload = raw_customers(spark, data_dir)
-    scored = score_upload(bundle, upload).select(ID_COLUMN, "predicted_churn", "churn_probability", "risk_tier")
     target = out_dir or new_work_dir(spark, "scored-upload")
-    write_csv(scored, os.path.join(target, "scored"))
+    write_csv(score_upload(bundle, upload), os.path.join(target, "scored"))
+    scored = spark.read.option("header", True).csv(os.path.join(target, "scored"))
     totals = scored.agg(
         F.count(F.lit(1)).alias("n_scored"),
-        F.count_if(F.col("predicted_churn") == 1).alias("predicted_churners"),
-        mean_half_up("churn_probability", 4).alias("mean_probability"),
+        F.count_if(F.col("predicted_churn").cast("int") == 1).alias("predicted_churners"),
+        mean_half_up(F.col("churn_probability").cast("double"), 4).alias("mean_probability"),
     )
     totals.write.json(os.path.join(target, "totals"))
-    return spark.read.schema("customerID string, predicted_churn int, churn_probability double, risk_tier string") \
-        .option("header", True).csv(os.path.join(target, "scored"))
+    return scored.select(
+        ID_COLUMN,
+        F.col("predicted_churn").cast("int").alias("predicted_churn"),
+        F.col("churn_probability").cast("double").alias("churn_probability"),
+        "risk_tier",
+    )
 
 
 def score_request_rows(bundle: Bundle, vectors: DataFrame) -> DataFrame:
