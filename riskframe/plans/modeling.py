@@ -88,7 +88,8 @@ def stratified_split(spark: SparkSession, data_dir: str) -> DataFrame:
 def standard_scale_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every feature of every row standardised with train-split mean and population std."""
     split, _ = split_table(spark, data_dir)
-    split = split.cache()
+    shared_root(spark)
+    split = split.checkpoint(eager=True)
     scaler = fit_scaler(split.where(F.col("split") == TRAIN), FEATURES)
     entries = F.array(
         *[F.struct(F.lit(f).alias("feature"), F.col(f).cast("double").alias("value"),
@@ -125,8 +126,11 @@ class Experiment:
 
 def _test_predictions(spark: SparkSession, data_dir: str, backend: str, params: TreeParams) -> DataFrame:
     exp = Experiment(spark, data_dir, params.seed)
-    model = fit(backend, params, exp.vectors[TRAIN])
-    scored = positive_probability(model, exp.vectors[TEST], [ID_COLUMN, "label"])
+    try:
+        model = fit(backend, params, exp.vectors[TRAIN])
+        scored = positive_probability(model, exp.vectors[TEST], [ID_COLUMN, "label"]).checkpoint(eager=True)
+    finally:
+        exp.release()
     return scored.select(
         ID_COLUMN, F.col("label").cast("int").alias(LABEL_COLUMN), "churn_probability", "predicted_churn"
     )
