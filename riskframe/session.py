@@ -15,6 +15,7 @@ import uuid
 from pyspark.sql import SparkSession
 
 _CHECKPOINT_KEY = "spark.checkpoint.dir"
+_local_roots: dict[str, str] = {}
 
 
 def build_session(
@@ -54,7 +55,7 @@ def shared_root(spark: SparkSession) -> str:
     A local session without one gets a new temporary folder; a cluster session must name one,
     because a machine-local folder is not visible to other executors.
     """
-    configured = spark.conf.get(_CHECKPOINT_KEY, None) or spark.sparkContext.getCheckpointDir()
+    configured = spark.conf.get(_CHECKPOINT_KEY, None) or _local_roots.get(spark.sparkContext.applicationId)
     if configured:
         if spark.sparkContext.getCheckpointDir() is None:
             spark.sparkContext.setCheckpointDir(configured)
@@ -65,7 +66,7 @@ def shared_root(spark: SparkSession) -> str:
     if not master.startswith("local"):
         raise RuntimeError(f"set {_CHECKPOINT_KEY} to a shared folder before running this job on a cluster")
     folder = tempfile.mkdtemp(prefix="riskframe-")
-    spark.conf.set(_CHECKPOINT_KEY, folder)
+    _local_roots[spark.sparkContext.applicationId] = folder
     spark.sparkContext.setCheckpointDir(folder)
     return folder
 
