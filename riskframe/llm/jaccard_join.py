@@ -23,12 +23,11 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from riskframe.llm.components import components
-from riskframe.llm.storage import written
+from riskframe.llm.storage import sized, written
 from riskframe.llm.text_arrays import LOWER, SPACED, SpanHasher, find_words, mix, shingle_hashes, text_chunks
 
 FREQUENT_BITS = 1 << 26
 SAMPLED_SHARE = 16
-BROADCAST_IDS = 1_000_000
 _FREQUENT = np.uint64(1 << 63)
 
 
@@ -137,8 +136,7 @@ def _alike(pairs: DataFrame, texts: DataFrame, nodes: DataFrame, size: int, perc
     pairs = written(pairs, "jaccard-pairs")
     used = pairs.select(F.col("a").alias("key")).unionAll(pairs.select("b")).distinct()
     ids = written(nodes.join(used, "key", "left_semi").select("id"), "jaccard-ids")
-    chosen = F.broadcast(ids) if ids.count() <= BROADCAST_IDS else ids
-    sets = written(texts.join(chosen, "id", "left_semi").mapInArrow(_sets(size), "key long, tokens array<long>").dropDuplicates(["key"]), "jaccard-sets")
+    sets = written(texts.join(sized(ids), "id", "left_semi").mapInArrow(_sets(size), "key long, tokens array<long>").dropDuplicates(["key"]), "jaccard-sets")
     both = (
         pairs.join(sets.select(F.col("key").alias("a"), F.col("tokens").alias("of_a")), "a")
         .join(sets.select(F.col("key").alias("b"), F.col("tokens").alias("of_b")), "b")
