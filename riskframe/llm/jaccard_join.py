@@ -9,7 +9,8 @@ indexed. Requiring pairs keeps documents that only share a common passage apart.
 Documents with equal sets are one node from the start. Nodes with a signature in common are first
 compared with the smallest of them; whatever that leaves in different components is then compared
 pair by pair. So large groups of near copies cost a number of comparisons in proportion to their
-size, and no link is lost.
+size, and no link is lost. What two prefixes share bounds what their sets can share, which settles
+most pairs before any whole set is fetched.
 """
 
 from __future__ import annotations
@@ -26,7 +27,7 @@ from riskframe.llm.components import components
 from riskframe.llm.storage import sized, written
 from riskframe.llm.text_arrays import LOWER, SPACED, SpanHasher, find_words, mix, shingle_hashes, text_chunks
 
-FREQUENT_BITS = 1 << 26
+MAP_BITS = 1 << 26
 SAMPLED_SHARE = 16
 _FREQUENT = np.uint64(1 << 63)
 
@@ -86,19 +87,26 @@ def signatures(tokens: np.ndarray, percent: int) -> np.ndarray:
     return np.concatenate(found)
 
 
+def _marked(bits: np.ndarray, tokens: np.ndarray) -> np.ndarray:
+    """Which tokens have their bit set in a bit map."""
+    place = tokens % np.uint64(MAP_BITS)
+    return (bits[(place >> np.uint64(3)).astype(np.int64)] >> (place & np.uint64(7)).astype(np.uint8)) & 1 == 1
+
+
 def _index(frequent: np.ndarray, size: int, percent: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            counts, keys, found = [], [], []
+            counts, keys, plain, found = [], [], [], []
             for tokens in token_sets(batch.column("text"), size):
-                place = (tokens % np.uint64(FREQUENT_BITS)).astype(np.int64)
-                common = (frequent[place >> 3] >> (place & 7).astype(np.uint8)) & 1
                 counts.append(len(tokens))
                 keys.append(set_key(tokens))
-                found.append(signatures(np.sort(tokens | np.where(common == 1, _FREQUENT, np.uint64(0))), percent).view(np.int64))
+                ordered = np.sort(tokens | np.where(_marked(frequent, tokens), _FREQUENT, np.uint64(0)))
+                found.append(signatures(ordered, percent).view(np.int64))
+                plain.append(len(found[-1]) > 0 and np.array_equal(found[-1], ordered[: len(found[-1])].view(np.int64)))
             ends = np.cumsum([0, *map(len, found)]).astype(np.int32)
             lists = pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate([np.zeros(0, np.int64), *found])))
-            yield pa.record_batch([batch.column("id"), pa.array(counts, pa.int64()), pa.array(keys, pa.int64()), lists], names=["id", "n", "key", "signatures"])
+            columns = [batch.column("id"), pa.array(counts, pa.int64()), pa.array(keys, pa.int64()), pa.array(plain, pa.bool_()), lists]
+            yield pa.record_batch(columns, names=["id", "n", "key", "plain", "signatures"])
 
     return run
 
@@ -114,29 +122,60 @@ def _sets(size: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordB
     return run
 
 
+def _shared_entries(bits: np.ndarray) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            lists = batch.column("signatures")
+            found = lists.flatten().to_numpy(zero_copy_only=False)
+            rows = np.repeat(np.arange(batch.num_rows), lists.value_lengths().to_numpy(zero_copy_only=False))
+            kept = _marked(bits, found.view(np.uint64))
+            rows = pa.array(rows[kept])
+            yield pa.record_batch([batch.column("key").take(rows), batch.column("n").take(rows), pa.array(found[kept])], names=["key", "n", "signature"])
+
+    return run
+
+
+def bit_map(numbers: DataFrame) -> np.ndarray:
+    """A bit map of fixed size with the bits of all numbers in the only column of a table."""
+    unsigned = F.col(numbers.columns[0]).bitwiseAND(F.lit(MAP_BITS - 1)) + 1
+    maps = numbers.groupBy(F.bitmap_bucket_number(unsigned).alias("at")).agg(F.bitmap_construct_agg(F.bitmap_bit_position(unsigned)).alias("bits"))
+    bits = np.zeros(MAP_BITS // 8, np.uint8)
+    for row in maps.toLocalIterator():  # MAP_BITS / 32768 rows of 4 KB at most
+        bits[(row["at"] - 1) * 4096 : row["at"] * 4096] = np.frombuffer(row["bits"], np.uint8)
+    return bits
+
+
 def frequent_tokens(texts: DataFrame, size: int) -> np.ndarray:
-    """A bit map, of fixed size, of tokens that many documents share.
+    """A bit map of tokens that many different documents share.
 
     It comes from one document in SAMPLED_SHARE. It only sets the order of tokens, so a token that
     it misses, or has by chance, costs time but changes no result.
     """
     sampled = texts.filter(F.pmod(F.xxhash64("id", F.lit(1)), F.lit(SAMPLED_SHARE)) == 0)
-    tokens = sampled.mapInArrow(_sets(size), "key long, tokens array<long>").select(F.explode("tokens").alias("token"))
-    shared = tokens.groupBy("token").count().filter("count > 2")
-    place = F.pmod("token", F.lit(FREQUENT_BITS)) + 1
-    maps = shared.groupBy(F.bitmap_bucket_number(place).alias("at")).agg(F.bitmap_construct_agg(F.bitmap_bit_position(place)).alias("bits"))
-    bits = np.zeros(FREQUENT_BITS // 8, np.uint8)
-    for row in maps.toLocalIterator():  # FREQUENT_BITS / 32768 rows of 4 KB at most
-        bits[(row["at"] - 1) * 4096 : row["at"] * 4096] = np.frombuffer(row["bits"], np.uint8)
-    return bits
+    sets = sampled.mapInArrow(_sets(size), "key long, tokens array<long>")
+    tokens = sets.select("key", F.explode("tokens").alias("token")).groupBy("token").agg(F.count("*").alias("n"), F.min("key").alias("low"), F.max("key").alias("high"))
+    return bit_map(tokens.filter("n > 2 and low < high").select("token"))
 
 
 def _alike(pairs: DataFrame, texts: DataFrame, nodes: DataFrame, size: int, percent: int) -> DataFrame:
     """Those of `pairs` (a, b) whose sets are at least `percent` alike."""
     pairs = written(pairs, "jaccard-pairs")
-    used = pairs.select(F.col("a").alias("key")).unionAll(pairs.select("b")).distinct()
-    ids = written(nodes.join(used, "key", "left_semi").select("id"), "jaccard-ids")
-    sets = written(texts.join(sized(ids), "id", "left_semi").mapInArrow(_sets(size), "key long, tokens array<long>").dropDuplicates(["key"]), "jaccard-sets")
+    used = sized(pairs.select(F.col("a").alias("key")).unionAll(pairs.select("b")).distinct())
+    prefixes = nodes.join(used, "key", "left_semi").select("key", F.struct("n", "plain", "signatures").alias("p"))
+    both = (
+        pairs.join(prefixes.select(F.col("key").alias("a"), F.col("p").alias("p")), "a")
+        .join(prefixes.select(F.col("key").alias("b"), F.col("p").alias("q")), "b")
+    )
+    # Whatever the prefix that ends first shares with the other set lies in the other prefix too.
+    shared = F.size(F.array_intersect("p.signatures", "q.signatures"))
+    beyond = F.when(
+        F.element_at("p.signatures", -1) <= F.element_at("q.signatures", -1), F.col("p.n") - F.size("p.signatures")
+    ).otherwise(F.col("q.n") - F.size("q.signatures"))
+    possible = (shared + beyond) * (100 + percent) >= (F.col("p.n") + F.col("q.n")) * percent
+    pairs = written(both.filter(~(F.col("p.plain") & F.col("q.plain")) | possible).select("a", "b"), "jaccard-candidates")
+    used = sized(pairs.select(F.col("a").alias("key")).unionAll(pairs.select("b")).distinct())
+    ids = sized(written(nodes.join(used, "key", "left_semi").select("id"), "jaccard-ids"))
+    sets = written(texts.join(ids, "id", "left_semi").mapInArrow(_sets(size), "key long, tokens array<long>").dropDuplicates(["key"]), "jaccard-sets")
     both = (
         pairs.join(sets.select(F.col("key").alias("a"), F.col("tokens").alias("of_a")), "a")
         .join(sets.select(F.col("key").alias("b"), F.col("tokens").alias("of_b")), "b")
@@ -157,13 +196,15 @@ def link_near_duplicates(documents: DataFrame, *, key: str = "doc_id", words: in
     texts = kept.select(F.col(key).alias("id"), "text").filter("id is not null")
     indexed = texts.mapInArrow(
         _index(frequent_tokens(texts, words), words, percent),
-        T.StructType([texts.schema["id"], *T.StructType.fromDDL("n long, key long, signatures array<long>").fields]),
+        T.StructType([texts.schema["id"], *T.StructType.fromDDL("n long, key long, plain boolean, signatures array<long>").fields]),
     )
     indexed = written(indexed, "jaccard-index")
-    nodes = written(indexed.filter("n > 0").groupBy("key").agg(F.min("id").alias("id"), F.first("n").alias("n")), "jaccard-nodes")
-    entries = indexed.select("key", "n", F.explode("signatures").alias("signature"))
-    shared = entries.groupBy("signature").agg(F.min("key").alias("head"), F.max("key").alias("tail")).filter("head < tail")
-    members = written(entries.join(shared.select("signature"), "signature").distinct(), "jaccard-members")
+    firsts = indexed.filter("n > 0").groupBy("key").agg(F.min("id").alias("first"), F.count("*").alias("copies"))
+    copied = sized(written(firsts.filter("copies > 1").select("key", "first"), "jaccard-copies"))
+    nodes = indexed.filter("n > 0").join(copied, "key", "left").filter("first is null or id = first").drop("first")
+    counted = nodes.select(F.explode("signatures").alias("signature")).groupBy("signature").count().filter("count > 1")
+    members = nodes.select("key", "n", "signatures").mapInArrow(_shared_entries(bit_map(counted.select("signature"))), "key long, n long, signature long")
+    members = written(members, "jaccard-members")
     heads = members.groupBy("signature").agg(F.min(F.struct("key", "n")).alias("head"))
     fits = f"least({{0}}, {{1}}) * 100 >= greatest({{0}}, {{1}}) * {percent}"
     stars = (
