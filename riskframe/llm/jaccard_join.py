@@ -130,7 +130,8 @@ def _shared_entries(bits: np.ndarray) -> Callable[[Iterator[pa.RecordBatch]], It
             rows = np.repeat(np.arange(batch.num_rows), lists.value_lengths().to_numpy(zero_copy_only=False))
             kept = _marked(bits, found.view(np.uint64))
             rows = pa.array(rows[kept])
-            yield pa.record_batch([batch.column("key").take(rows), batch.column("n").take(rows), pa.array(found[kept])], names=["key", "n", "signature"])
+            kept_columns = [batch.column(c).take(rows) for c in ("key", "n", "plain")]
+            yield pa.record_batch([*kept_columns, pa.array(found[kept])], names=["key", "n", "plain", "signature"])
 
     return run
 
@@ -161,19 +162,6 @@ def _alike(pairs: DataFrame, texts: DataFrame, nodes: DataFrame, size: int, perc
     """Those of `pairs` (a, b) whose sets are at least `percent` alike."""
     pairs = written(pairs, "jaccard-pairs")
     used = sized(pairs.select(F.col("a").alias("key")).unionAll(pairs.select("b")).distinct())
-    prefixes = nodes.join(used, "key", "left_semi").select("key", F.struct("n", "plain", "signatures").alias("p"))
-    both = (
-        pairs.join(prefixes.select(F.col("key").alias("a"), F.col("p").alias("p")), "a")
-        .join(prefixes.select(F.col("key").alias("b"), F.col("p").alias("q")), "b")
-    )
-    # Whatever the prefix that ends first shares with the other set lies in the other prefix too.
-    shared = F.size(F.array_intersect("p.signatures", "q.signatures"))
-    beyond = F.when(
-        F.element_at("p.signatures", -1) <= F.element_at("q.signatures", -1), F.col("p.n") - F.size("p.signatures")
-    ).otherwise(F.col("q.n") - F.size("q.signatures"))
-    possible = (shared + beyond) * (100 + percent) >= (F.col("p.n") + F.col("q.n")) * percent
-    pairs = written(both.filter(~(F.col("p.plain") & F.col("q.plain")) | possible).select("a", "b"), "jaccard-candidates")
-    used = sized(pairs.select(F.col("a").alias("key")).unionAll(pairs.select("b")).distinct())
     ids = sized(written(nodes.join(used, "key", "left_semi").select("id"), "jaccard-ids"))
     sets = written(texts.join(ids, "id", "left_semi").mapInArrow(_sets(size), "key long, tokens array<long>").dropDuplicates(["key"]), "jaccard-sets")
     both = (
@@ -184,6 +172,26 @@ def _alike(pairs: DataFrame, texts: DataFrame, nodes: DataFrame, size: int, perc
     return both.filter(100 * shared >= percent * (F.size("of_a") + F.size("of_b") - shared)).select("a", "b")
 
 
+def _promising(meetings: DataFrame, percent: int) -> DataFrame:
+    """Pairs (a, b) that may be alike, from one row (x, y) for each signature that they share.
+
+    Whatever the prefix that ends first shares with the other set lies in the other prefix too, and
+    a set has one token less beyond its prefix than it must share. So the number of shared
+    signatures bounds the overlap, if neither prefix was extended into pairs of frequent tokens.
+    """
+    beyond = f"(greatest(x.n, y.n) * {percent} + 99) div 100 - 1"
+    return (
+        meetings.filter(f"least(x.n, y.n) * 100 >= greatest(x.n, y.n) * {percent}")
+        .groupBy(F.col("x.key").alias("a"), F.col("y.key").alias("b"))
+        .agg(
+            F.count("*").alias("shared"), F.first(F.expr("x.plain and y.plain")).alias("plain"),
+            F.first(F.expr(beyond)).alias("beyond"), F.first(F.expr("x.n + y.n")).alias("total"),
+        )
+        .filter(f"not plain or (shared + beyond) * {100 + percent} >= total * {percent}")
+        .select("a", "b")
+    )
+
+
 def link_near_duplicates(documents: DataFrame, *, key: str = "doc_id", words: int = 5, percent: int = 75) -> DataFrame:
     """Append n_shingles and component_id, the smallest id that a document reaches by links.
 
@@ -203,25 +211,19 @@ def link_near_duplicates(documents: DataFrame, *, key: str = "doc_id", words: in
     copied = sized(written(firsts.filter("copies > 1").select("key", "first"), "jaccard-copies"))
     nodes = indexed.filter("n > 0").join(copied, "key", "left").filter("first is null or id = first").drop("first")
     counted = nodes.select(F.explode("signatures").alias("signature")).groupBy("signature").count().filter("count > 1")
-    members = nodes.select("key", "n", "signatures").mapInArrow(_shared_entries(bit_map(counted.select("signature"))), "key long, n long, signature long")
-    members = written(members, "jaccard-members")
-    heads = members.groupBy("signature").agg(F.min(F.struct("key", "n")).alias("head"))
-    fits = f"least({{0}}, {{1}}) * 100 >= greatest({{0}}, {{1}}) * {percent}"
-    stars = (
-        members.join(heads, "signature").filter("key > head.key").filter(fits.format("n", "head.n"))
-        .select(F.col("head.key").alias("a"), F.col("key").alias("b")).distinct()
+    members = nodes.select("key", "n", "plain", "signatures").mapInArrow(
+        _shared_entries(bit_map(counted.select("signature"))), "key long, n long, plain boolean, signature long"
     )
+    members = written(members, "jaccard-members")
+    heads = members.groupBy("signature").agg(F.min(F.struct("key", "n", "plain")).alias("x"))
+    stars = _promising(members.join(heads, "signature").select("x", F.struct("key", "n", "plain").alias("y")).filter("x.key < y.key"), percent)
     links = written(_alike(stars, texts, nodes, words, percent), "jaccard-links")
-    roots = components(links)
-    placed = members.join(roots.withColumnRenamed("node", "key"), "key", "left").withColumn("root", F.coalesce("root", "key"))
+    placed = members.join(components(links).withColumnRenamed("node", "key"), "key", "left").withColumn("root", F.coalesce("root", "key"))
     apart = placed.groupBy("signature").agg(F.min("root").alias("low"), F.max("root").alias("high")).filter("low < high")
-    left = placed.join(apart.select("signature"), "signature", "left_semi")
-    right = left.select("signature", F.col("key").alias("b"), F.col("n").alias("m"), F.col("root").alias("other"))
-    crossing = (
-        left.withColumnRenamed("key", "a").join(right, "signature").filter("root < other").filter(fits.format("n", "m"))
-        .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct().join(stars, ["a", "b"], "left_anti")
-    )
-    roots = components(links.unionAll(_alike(crossing, texts, nodes, words, percent)))
+    left = written(placed.join(apart.select("signature"), "signature", "left_semi"), "jaccard-apart")
+    right = left.select("signature", F.struct("key", "n", "plain").alias("y"), F.col("root").alias("other"))
+    crossing = left.select("signature", F.struct("key", "n", "plain").alias("x"), "root").join(right, "signature").filter("root < other")
+    roots = components(links.unionAll(_alike(_promising(crossing, percent), texts, nodes, words, percent)))
     rooted = nodes.join(roots.withColumnRenamed("node", "key"), "key", "left").select("key", F.coalesce("root", "key").alias("root"), "id")
     smallest = rooted.groupBy("root").agg(F.min("id").alias("component_id"))
     placed = rooted.join(smallest, "root").select("key", "component_id")
