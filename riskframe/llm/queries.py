@@ -7,15 +7,24 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from riskframe.llm import partial_matching
 from riskframe.llm.decontamination import find_passages
+from riskframe.llm.html_text import extract_text
 from riskframe.llm.jaccard_join import link_near_duplicates
 from riskframe.llm.packing import pack
 from riskframe.llm.quality_classifier import score_quality, train_quality
+from riskframe.llm.quality_rules import judge, measure, thresholds
+from riskframe.llm.sharding import shard
+from riskframe.llm.storage import written
 from riskframe.llm.tokens import token_pieces
 from riskframe.llm.toxicity import score_toxicity, train_toxicity
+from riskframe.llm.warc import normalise_archives, read_records, write_archives
+from riskframe.llm.word_baseline import count_words, score_words
+from riskframe.session import new_work_dir
 from riskframe.sources.tables import table_path
 
 DECISION_CHANCE = 0.3
+SHARD_BYTES = 32 << 20
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -68,3 +77,51 @@ def contaminated_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_duplicate_components(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group all documents whose five-word shingles are at least 75 % alike, directly or by way of others."""
     return link_near_duplicates(_table(spark, data_dir, "documents").select("doc_id", "text"))
+
+
+def rule_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Measures of every document and whether fixed minimums and its group's thresholds keep it."""
+    documents = _table(spark, data_dir, "documents").select("doc_id", "text", "lang", "source")
+    measured = written(measure(documents).drop("text"), "quality-measures")
+    failed = (F.col("n_words") < 50) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
+    return judge(measured, thresholds(measured)).select(
+        "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
+        failed.alias("base_failed"), (~failed & F.col("accepted")).alias("kept"),
+    )
+
+
+def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Deal all documents to shards of at most 32 MB of text."""
+    size = F.coalesce(F.octet_length("text"), F.lit(0)).cast("long")
+    return shard(_table(spark, data_dir, "documents").select("doc_id", size.alias("n_bytes")), "n_bytes", SHARD_BYTES)
+
+
+def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write all pages as WARC archives, normalise these, and report every record as read back."""
+    pages = _table(spark, data_dir, "pages")
+    folder = new_work_dir(spark, "warc")
+    write_archives(pages, f"{folder}/monolithic")
+    records = read_records(normalise_archives(spark, f"{folder}/monolithic", folder))
+    kind = pages.schema["page_id"].dataType
+    return records.select(
+        F.col("page_id").cast(kind), "payload_bytes", "payload_digest", "record_type", F.col("refers_to").cast(kind)
+    )
+
+
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Log probability of every document under a byte-context model and under word frequencies alone.
+
+    Both learn from four of five folds; the fifth is held out.
+    """
+    documents = _table(spark, data_dir, "documents").select("doc_id", "text")
+    held_out = _fold(5) == 1
+    training = documents.filter(~held_out)
+    scored = partial_matching.score(documents, partial_matching.train(training))
+    return score_words(scored, count_words(training)).select(
+        "doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score"
+    )
+
+
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Visible text of every page."""
+    return extract_text(_table(spark, data_dir, "pages")).select("page_id", "url", "text")
