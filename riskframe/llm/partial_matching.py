@@ -2,9 +2,9 @@
 
 Each byte is predicted from the bytes before it. The longest context that training texts had is
 asked first. If it never had the byte, the model escapes to the context that is one byte shorter,
-where the bytes that the longer one could have predicted are excluded. The escape's chance follows
-the number of different bytes seen in the context (method C). Below the empty context all bytes
-that are left are equally likely.
+where the bytes that the longer one could have predicted are excluded. Each kind of byte seen in a
+context gives half an occurrence to the escape (method D). Below the empty context all bytes that
+are left are equally likely.
 
 Training counts every byte of every training text in Spark. The model is pretrained, so all
 probabilities and escapes are fixed numbers, and whole batches are scored by looking up arrays.
@@ -97,13 +97,13 @@ def build_levels(keys: np.ndarray, counts: np.ndarray) -> list[Level]:
         if order:
             below, shorter = levels[-1], np.uint64(256**order - 1)
             parent = _find(below.contexts, contexts & np.uint64(256 ** (order - 1) - 1))
-            taken = np.bincount(of, 10.0 ** below.log_count[_find(below.keys, own & shorter)])
+            taken = np.bincount(of, 10.0 ** below.log_count[_find(below.keys, own & shorter)] + 0.5)
             parent_total = 10.0 ** below.plain[parent]
-            parent_kinds = 10.0 ** (below.plain[parent] + below.escape[parent])
+            parent_kinds = 2 * 10.0 ** (below.plain[parent] + below.escape[parent])
             left = np.rint(parent_kinds - kinds)
-            whole = np.where(left > 0, parent_total - taken - kinds, 1.0)
-            after, escape_after = np.log10(np.maximum(whole, 1e-9)), np.where(left > 0, np.log10(np.maximum(left, 1) / np.maximum(whole, 1e-9)), 0.0)
-        levels.append(Level(own, np.log10(n), contexts, np.log10(total + kinds), np.log10(kinds / (total + kinds)), after, escape_after))
+            whole = np.where(left > 0, parent_total - taken, 1.0)
+            after, escape_after = np.log10(np.maximum(whole, 1e-9)), np.where(left > 0, np.log10(np.maximum(left, 1) / 2 / np.maximum(whole, 1e-9)), 0.0)
+        levels.append(Level(own, np.log10(n - 0.5), contexts, np.log10(total), np.log10(kinds / 2 / total), after, escape_after))
     return levels
 
 

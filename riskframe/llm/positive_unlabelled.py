@@ -10,8 +10,8 @@ each occurrence of a feature in a row, and the number to divide counts by. Featu
 into BUCKETS.
 
 The sample that is fitted is bounded (`positives`, `unlabelled`); scoring runs over every text.
-Sampled texts are dealt to a fixed number of groups, each group fits its own numpy classifier in
-its own task, and the weights are averaged.
+Sampled texts are dealt to at most GROUPS groups, each group fits its own numpy classifier in its
+own task, and the weights are averaged. Few positives stay together.
 """
 
 from __future__ import annotations
@@ -30,6 +30,7 @@ from riskframe.llm.text_arrays import text_chunks
 
 BUCKETS = 1 << 20
 GROUPS = 4
+GROUP_POSITIVES = 1_000
 
 Featurizer = Callable[[np.ndarray, np.ndarray], tuple[np.ndarray, np.ndarray, np.ndarray]]
 
@@ -145,13 +146,14 @@ def train(
     `documents` has `key` and `text`; `labels` has `key` and `label`. Labels other than 1 are not
     used. Without a positive or without documents the model scores every text at the prior.
     """
+    groups = min(max(labels.filter(F.col(label) == 1).count() // GROUP_POSITIVES, 1), GROUPS)
     sure = _sample(labels.filter(F.col(label) == 1).select(key).distinct(), key, positives)
     mixed = _sample(documents.select(key), key, unlabelled)
     chosen = sure.withColumn("positive", F.lit(True)).unionAll(mixed.withColumn("positive", F.lit(False)))
     sampled = (
         documents.select(key, "text")
         .join(F.broadcast(chosen), key)  # at most about `positives` + `unlabelled` keys
-        .select("positive", F.pmod(F.xxhash64(key), F.lit(GROUPS)).cast("int").alias("part"), "text")
+        .select("positive", F.pmod(F.xxhash64(key), F.lit(groups)).cast("int").alias("part"), "text")
     )
     found = sampled.mapInArrow(
         _featurize(featurizer),
@@ -159,7 +161,6 @@ def train(
     )
     fitted = found.groupBy("part").applyInPandas(_fit_group(shares, prior, width), "feature bigint, weight double")
     rows = fitted.groupBy("feature").agg(F.sum("weight").alias("weight")).orderBy("feature").toPandas()
-    groups = max(found.select("part").distinct().count() if len(rows) < 2 else GROUPS, 1)
     bias = rows.loc[rows["feature"] == -1, "weight"]
     rows = rows[rows["feature"] >= 0]
     start = float(np.log(prior / (1 - prior)))
