@@ -31,6 +31,8 @@ from riskframe.llm.text_arrays import text_chunks
 BUCKETS = 1 << 20
 GROUPS = 4
 GROUP_POSITIVES = 1_000
+LEAST_SHARE_SURPRISE = 2.5
+LEAST_PRESENCE_SURPRISE = 4.0
 
 Featurizer = Callable[[np.ndarray, np.ndarray], tuple[np.ndarray, np.ndarray, np.ndarray]]
 
@@ -69,6 +71,8 @@ def non_negative_fit(
 ) -> tuple[np.ndarray, float]:
     """Weights and bias of a logistic model that minimises the non-negative risk.
 
+    The loss of a text is the chance given to the wrong class, which is bounded, so that sure
+    positives do not outweigh the unlabelled texts.
     While the estimated risk over negatives is below zero, the step raises it again instead of
     lowering the total.
     """
@@ -77,13 +81,13 @@ def non_negative_fit(
     for step in range(1, steps + 1):
         margin = np.bincount(rows, weights[columns] * values, len(positive)) + weights[-1]
         chance = 1 / (1 + np.exp(-np.clip(margin, -30, 30)))
-        loss = np.logaddexp(0, margin)
-        negative_risk = loss[~positive].sum() / n_unlabelled - prior * loss[positive].sum() / n_positive
-        negative_pull = np.where(positive, -prior * chance / n_positive, chance / n_unlabelled)
+        steep = chance * (1 - chance)
+        negative_risk = chance[~positive].sum() / n_unlabelled - prior * chance[positive].sum() / n_positive
+        pull = np.where(positive, -prior * steep / n_positive, steep / n_unlabelled)
         if negative_risk < 0:
-            pull = -negative_pull
+            pull = -pull
         else:
-            pull = negative_pull - np.where(positive, prior * (1 - chance) / n_positive, 0)
+            pull -= np.where(positive, prior * steep / n_positive, 0)
         slope = np.append(np.bincount(columns, pull[rows] * values, width)[:width], pull.sum())
         slope[:-1] += decay * weights[:-1]
         first = 0.9 * first + 0.1 * slope
@@ -119,13 +123,17 @@ def _fit_group(shares: bool, prior: float, width: int) -> Callable[[pd.DataFrame
         counts = np.concatenate([np.zeros(0, np.int32), *group["counts"]])
         values = _values(counts, np.repeat(group["total"].to_numpy(), sizes), shares)
         n_positive, n_unlabelled = max(positive.sum(), 1), max((~positive).sum(), 1)
-        # Keep the features whose mean value differs most surely between the two kinds of text.
+        # Keep the features that differ most surely between the two kinds of text.
         among = np.bincount(features, values * positive[rows], BUCKETS) / n_positive
         overall = np.bincount(features, values * ~positive[rows], BUCKETS) / n_unlabelled
-        spread = np.bincount(features, values**2, BUCKETS) / len(group)
-        surprise = np.abs(among - overall) / np.sqrt((spread + 1 / len(group)) * (1 / n_positive + 1 / n_unlabelled))
+        if shares:
+            spread = np.bincount(features, values**2, BUCKETS) / len(group)
+            surprise = np.abs(among - overall) / np.sqrt((spread + 1 / len(group)) * (1 / n_positive + 1 / n_unlabelled))
+        else:  # Root of the likelihood ratio, which rare features do not inflate.
+            expected = overall + 1 / n_unlabelled
+            surprise = np.sqrt(2 * n_positive * np.maximum(among * np.log((among + 1e-12) / expected) - among + expected, 0))
         chosen = np.argsort(-surprise, kind="stable")[:width]
-        chosen = np.sort(chosen[surprise[chosen] > 4])
+        chosen = np.sort(chosen[surprise[chosen] > (LEAST_SHARE_SURPRISE if shares else LEAST_PRESENCE_SURPRISE)])
         place = np.full(BUCKETS, -1)
         place[chosen] = np.arange(len(chosen))
         kept = place[features] >= 0
