@@ -120,8 +120,8 @@ def train(documents: DataFrame) -> tuple[np.ndarray, np.ndarray]:
         near = F.col("key").bitwiseAND(F.lit(0xFFFFFF)).bitwiseOR(F.lit(int.from_bytes(b"\xff" * (ORDER - 2) + b"\0\0\0", "big")))
         key = F.when(F.col("n") * MOST_NODES >= total, F.col("key")).otherwise(near)
         counted = counted.groupBy(key.alias("key")).agg(F.sum("n").alias("n"))
-    rows = counted.toPandas()
-    return rows["key"].to_numpy(np.int64).view(np.uint64), rows["n"].to_numpy(np.int64)
+    rows = counted.toArrow()
+    return rows["key"].to_numpy().view(np.uint64), rows["n"].to_numpy()
 
 
 def log_probabilities(keys: np.ndarray, levels: list[Level]) -> np.ndarray:

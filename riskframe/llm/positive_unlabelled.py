@@ -71,8 +71,8 @@ def non_negative_fit(
 ) -> tuple[np.ndarray, float]:
     """Weights and bias of a logistic model that minimises the non-negative risk.
 
-    The loss of a text is the chance given to the wrong class, which is bounded, so that sure
-    positives do not outweigh the unlabelled texts.
+    Positives are pulled up by their log loss. The risk over negatives counts the chance given to
+    the wrong class, which is bounded, so that sure positives do not outweigh unlabelled texts.
     While the estimated risk over negatives is below zero, the step raises it again instead of
     lowering the total.
     """
@@ -87,7 +87,7 @@ def non_negative_fit(
         if negative_risk < 0:
             pull = -pull
         else:
-            pull -= np.where(positive, prior * steep / n_positive, 0)
+            pull -= np.where(positive, prior * (1 - chance) / n_positive, 0)
         slope = np.append(np.bincount(columns, pull[rows] * values, width)[:width], pull.sum())
         slope[:-1] += decay * weights[:-1]
         first = 0.9 * first + 0.1 * slope

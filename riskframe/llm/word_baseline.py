@@ -59,8 +59,8 @@ def score_words(documents: DataFrame, counts: DataFrame) -> DataFrame:
     """
     total, kinds = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
     # No more than MOST_FREQUENT words can have this count.
-    frequent = counts.filter(F.col("n") * MOST_FREQUENT >= total).orderBy("word").toPandas()
-    shared = documents.sparkSession.sparkContext.broadcast((frequent["word"].to_numpy(np.int64), frequent["n"].to_numpy(np.int64)))
+    frequent = counts.filter(F.col("n") * MOST_FREQUENT >= total).orderBy("word").toArrow()
+    shared = documents.sparkSession.sparkContext.broadcast((frequent["word"].to_numpy(), frequent["n"].to_numpy()))
     kept = documents.drop("n_tokens", "n_known", "train_tokens", "base_score")
     others = [c for c in kept.columns if c != "text"]
 
