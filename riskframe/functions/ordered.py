@@ -1,10 +1,9 @@
 """Distributed running sums in a sort order, the building block of ranking metrics and CDFs.
 
 A plain ``Window.partitionBy(group).orderBy(x)`` puts every row of a group into one task. Here
-the rows of each group are split into value-range buckets: a window runs inside each
-(group, bucket) and the totals of all earlier buckets come from a small per-bucket table. Only
-one full shuffle happens (by group and bucket); the per-group bounds and the per-bucket
-offsets are tiny aggregates that the planner broadcasts.
+large inputs are range-partitioned by group and order value, with bounds that Spark samples from
+the rows themselves, so outliers and uneven values do not fill single tasks. A window runs inside
+each (group, range), and the totals of all earlier ranges come from a small table.
 
 Callers pre-aggregate to one row per distinct value where they can, so a hot value is a single
 row and bucket sizes follow the density of distinct values, not of rows.
@@ -21,24 +20,21 @@ from riskframe.session import shared_root
 
 _G = "__grp"
 _KEY = "__sort_key"
-_LO = "__lo"
-_HI = "__hi"
 _B = "__bucket"
 _BMIN = "__bucket_min"
 _NEXT_B = "__next_bucket_min"
 
 # A group with at most this many rows is ordered in a single task; larger groups are split
-# into value-range buckets of about TARGET_BUCKET_ROWS rows each.
+# into ranges of about TARGET_BUCKET_ROWS rows each.
 SINGLE_TASK_ROWS = 1_000_000
 TARGET_BUCKET_ROWS = 250_000
-MAX_BUCKETS = 4096
 
 
 def bucket_count(largest_group_rows: int) -> int:
     """Buckets for the largest group: 1 (a plain window) while it fits one task comfortably."""
     if largest_group_rows <= SINGLE_TASK_ROWS:
         return 1
-    return min(MAX_BUCKETS, -(-largest_group_rows // TARGET_BUCKET_ROWS))
+    return -(-largest_group_rows // TARGET_BUCKET_ROWS)
 
 
 def running_totals(
@@ -75,7 +71,7 @@ def running_totals(
             largest = df.groupBy(*group_cols).count().agg(F.max("count").alias("m")).first()["m"]
         else:
             largest = df.count()
-        buckets = bucket_count(int(largest or 0))
+        buckets = 1 if bucket_count(int(largest or 0)) == 1 else bucket_count(df.count())
     if buckets <= 1:
         return _single_window(df, list(group_cols), order_col, sum_cols, tie_cols, descending, with_next, next_cols, prefix)
     group_cols = list(group_cols)
@@ -87,14 +83,9 @@ def running_totals(
     value = F.col(order_col).cast("double")
     data = data.withColumn(_KEY, -value if descending else value)
 
-    bounds = data.groupBy(*gcols).agg(F.min(_KEY).alias(_LO), F.max(_KEY).alias(_HI))
-    data = data.join(bounds, gcols)
-    span = F.col(_HI) - F.col(_LO)
-    bucket = F.when(
-        span > 0,
-        F.least(F.floor((F.col(_KEY) - F.col(_LO)) / span * F.lit(buckets)), F.lit(buckets - 1)),
-    ).otherwise(F.lit(0))
-    data = data.withColumn(_B, bucket.cast("int")).drop(_LO, _HI)
+    # Written before use, as a range's number only holds for one evaluation.
+    shared_root(df.sparkSession)
+    data = data.repartitionByRange(buckets, *gcols, _KEY, *tie_cols).withColumn(_B, F.spark_partition_id()).checkpoint(eager=True)
 
     first_row = F.min_by(
         F.struct(F.col(_KEY).alias("k"), *[F.col(c).alias(c) for c in lead_cols]),
@@ -120,7 +111,11 @@ def running_totals(
         F.lead(_KEY).over(within).alias("__next_key"),
         *[F.lead(c).over(within).alias(f"__next_{c}") for c in lead_cols],
     )
-    data = data.join(offsets, [*gcols, _B])
+    same = F.col(_B) == F.col("__range")
+    for i, c in enumerate(gcols):  # groups may be null
+        offsets = offsets.withColumnRenamed(c, f"__g{i}")
+        same = same & F.col(c).eqNullSafe(F.col(f"__g{i}"))
+    data = data.join(offsets.withColumnRenamed(_B, "__range"), same)
     last_in_bucket = F.col("__next_key").isNull()
 
     def following(inside: str, field: str):

@@ -215,7 +215,7 @@ def ks_test(ref_counts: DataFrame, cur_counts: DataFrame, group_cols: list[str])
         F.first("n_cur").cast("long").alias("n_cur"),
         F.max(gap).alias("statistic"),
     )
-    lam = F.col("statistic") * F.sqrt(F.col("n_ref") * F.col("n_cur") / (F.col("n_ref") + F.col("n_cur")))
+    lam = F.col("statistic") * F.sqrt(F.col("n_ref").cast("double") * F.col("n_cur") / (F.col("n_ref") + F.col("n_cur")))
     p = kolmogorov_p_value(lam)
     return stats.select(*group_cols, C, "n_ref", "n_cur", "statistic", p.alias("p_value")).withColumn(
         "drifted", F.col("p_value") <= F.lit(KS_ALPHA)
@@ -238,7 +238,7 @@ def chi_square_test(ref_counts: DataFrame, cur_counts: DataFrame, group_cols: li
     stats = joined.groupBy(*group_cols, C).agg(
         F.sum("n").alias("n_cur"),
         F.sum(F.when(seen, F.col("n"))).alias("o_seen"),
-        F.sum(F.when(seen, F.col("n") * F.col("n") / F.col("share"))).alias("q_seen"),
+        F.sum(F.when(seen, F.col("n").cast("double") * F.col("n") / F.col("share"))).alias("q_seen"),
         F.count_if(~seen).alias("n_unseen"),
     )
     stats = stats.join(F.broadcast(ref_cols.select(C, "k_ref")), C)

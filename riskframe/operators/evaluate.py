@@ -66,15 +66,15 @@ def ranking_metrics(scored: DataFrame, label: str, score: str, by: list[str] | N
     sums = grouped.agg(
         F.sum("pos").alias("n_pos"),
         F.sum("neg").alias("n_neg"),
-        F.sum(F.col("neg") * (F.col("cum_pos") - F.col("pos") / 2)).alias("__auc_num"),
-        F.sum(F.col("pos") * F.col("cum_pos") / (F.col("cum_pos") + F.col("cum_neg"))).alias("__ap_num"),
+        F.sum(F.col("neg") * (F.col("cum_pos").cast("double") - F.col("pos") / 2)).alias("__auc_num"),
+        F.sum(F.col("pos").cast("double") * F.col("cum_pos") / (F.col("cum_pos") + F.col("cum_neg"))).alias("__ap_num"),
     )
     both = (F.col("n_pos") > 0) & (F.col("n_neg") > 0)
     return sums.select(
         *by,
         F.col("n_pos").cast("long").alias("n_pos"),
         F.col("n_neg").cast("long").alias("n_neg"),
-        F.when(both, F.col("__auc_num") / (F.col("n_pos") * F.col("n_neg"))).alias("auc"),
+        F.when(both, F.col("__auc_num") / (F.col("n_pos").cast("double") * F.col("n_neg"))).alias("auc"),
         F.when(F.col("n_pos") > 0, F.col("__ap_num") / F.col("n_pos")).alias("average_precision"),
     )
 
@@ -135,25 +135,29 @@ def evaluation_table(
     scored: DataFrame, label: str, prediction: str, score: str, by: list[str] | None = None, digits: int = 4
 ) -> DataFrame:
     """Confusion counts, the five threshold metrics, ROC AUC and average precision per group,
-    rounded as reports show them. ``dataset_size`` counts the rows evaluated."""
+    rounded as reports show them.
+
+    Rows without a prediction count only for the ranking metrics, rows without a score only for
+    the others. ``dataset_size`` counts the rows with a prediction.
+    """
     by = list(by or [])
-    counts = confusion_counts(scored, label, prediction, by)
+    counts = confusion_counts(scored.where(F.col(prediction).isNotNull()), label, prediction, by)
     metrics = counts.select(
         *by,
         "tn",
         "fp",
         "fn",
         "tp",
+        (F.col("tn") + F.col("fp") + F.col("fn") + F.col("tp")).alias("dataset_size"),
         *[round_half_up(e, digits).alias(k) for k, e in metric_columns().items()],
     )
-    ranking = ranking_metrics(scored, label, score, by).select(
+    ranking = ranking_metrics(scored.where(F.col(score).isNotNull()), label, score, by).select(
         *by,
-        (F.col("n_pos") + F.col("n_neg")).alias("dataset_size"),
         round_half_up("auc", digits).alias("roc_auc"),
         round_half_up("average_precision", digits).alias("average_precision"),
     )
     if by:
-        joined = metrics.join(ranking, by, "inner")
+        joined = metrics.join(ranking, by, "left")
     else:
         joined = metrics.withColumn("__k", F.lit(0)).join(ranking.withColumn("__k", F.lit(0)), "__k").drop("__k")
     return joined.select(

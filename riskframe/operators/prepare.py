@@ -163,7 +163,11 @@ def prepare_table(
     features in contract order, then the label, then any raw columns named in ``carry``
     (output name to raw column).
     """
+    carry = dict(carry or {})
     if state.codes_table is not None:
+        for out_name, raw_name in carry.items():  # joined codes replace the raw columns
+            df = df.withColumn(f"__raw_{out_name}", F.col(raw_name))
+            carry[out_name] = f"__raw_{out_name}"
         df = apply_codes_by_join(df, state.codes_table, CATEGORY_COLUMNS)
     cols = []
     if keep_id:
@@ -181,7 +185,7 @@ def prepare_table(
             cols.append(F.col(c))
     if with_label:
         cols.append(strict_label(LABEL_COLUMN).alias(LABEL_COLUMN))
-    for out_name, raw_name in (carry or {}).items():
+    for out_name, raw_name in carry.items():
         cols.append(F.col(raw_name).alias(out_name))
     return df.select(*cols)
 
@@ -201,7 +205,8 @@ def upload_matrix(df: DataFrame, state: PreparationState, carry: dict[str, str]
         _with_absent_features(df), state, keep_id=ID_COLUMN in df.columns, with_label=False, carry=carry
     )
     cols = [F.col(ID_COLUMN)] if ID_COLUMN in df.columns else []
-    cols += [F.coalesce(F.col(c).cast("double"), F.lit(0.0)).alias(c) for c in FEATURES]
+    values = {c: F.coalesce(F.col(c).cast("double"), F.lit(0.0)) for c in FEATURES if c in df.columns}
+    cols += [values.get(c, F.lit(0.0)).alias(c) for c in FEATURES]
     cols += [F.col(name) for name in (carry or {})]
     return prepared.select(*cols)
 
@@ -252,15 +257,20 @@ def profile(prepared: DataFrame, label: str = LABEL_COLUMN) -> DataFrame:
 
 def state_frames(spark: SparkSession, state: PreparationState) -> tuple[DataFrame, DataFrame]:
     """The fitted state as two small tables, for persisting with a model bundle."""
+    medians_df = spark.createDataFrame([(DIRTY_NUMBER_COLUMN, state.median)], "column_name string, median double")
+    if state.codes_table is not None:
+        return state.codes_table.select("column_name", "value", "code"), medians_df
     codes = [(c, v, k) for c, m in state.codes.items() for v, k in m.items()]
     codes_df = spark.createDataFrame(codes, "column_name string, value string, code int")
-    medians_df = spark.createDataFrame([(DIRTY_NUMBER_COLUMN, state.median)], "column_name string, median double")
     return codes_df, medians_df
 
 
 def state_from_frames(codes_df: DataFrame, medians_df: DataFrame) -> PreparationState:
+    median_row = medians_df.where(F.col("column_name") == DIRTY_NUMBER_COLUMN).first()
+    median = None if median_row is None else median_row["median"]
+    if codes_df.count() > MAX_LITERAL_CODES:
+        return PreparationState(median=median, codes_table=codes_df)
     codes: dict[str, dict[str, int]] = {}
     for r in codes_df.collect():
         codes.setdefault(r["column_name"], {})[r["value"]] = r["code"]
-    median_row = medians_df.where(F.col("column_name") == DIRTY_NUMBER_COLUMN).first()
-    return PreparationState(median=None if median_row is None else median_row["median"], codes=codes)
+    return PreparationState(median=median, codes=codes)

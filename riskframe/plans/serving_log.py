@@ -41,12 +41,10 @@ def log_rows(spark: SparkSession, data_dir: str, columns: list[str]) -> DataFram
     return distinct_by_key(logs.select(*keep), "log_id")
 
 
-def labelled_predictions(spark: SparkSession, data_dir: str, need_probability: bool = False) -> DataFrame:
+def labelled_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Served predictions with an observed outcome: label 1 when the outcome is 'Yes'."""
     rows = log_rows(spark, data_dir, ["model_version", "outcome", "predicted_churn", "churn_probability"])
     rows = rows.where(F.col("outcome").isNotNull() & F.col("predicted_churn").isNotNull())
-    if need_probability:
-        rows = rows.where(F.col("churn_probability").isNotNull())
     return rows.withColumn("label", (F.col("outcome") == "Yes").cast("int"))
 
 
@@ -92,7 +90,8 @@ def classification_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def evaluation_report_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    rows = labelled_predictions(spark, data_dir, need_probability=True)
+    rows = log_rows(spark, data_dir, ["model_version", "outcome", "predicted_churn", "churn_probability"])
+    rows = rows.where(F.col("outcome").isNotNull()).withColumn("label", (F.col("outcome") == "Yes").cast("int"))
     return evaluation_table(rows, "label", "predicted_churn", "churn_probability", ["model_version"])
 
 

@@ -1,11 +1,11 @@
 WITH d AS (SELECT DISTINCT ON (log_id) * FROM prediction_logs),
 e AS (SELECT model_version, churn_probability AS s, predicted_churn AS p, CASE WHEN outcome = 'Yes' THEN 1 ELSE 0 END AS y
-      FROM d WHERE outcome IS NOT NULL AND churn_probability IS NOT NULL AND predicted_churn IS NOT NULL),
+      FROM d WHERE outcome IS NOT NULL),
 c AS (SELECT model_version, count(*) AS dataset_size,
        count(*) FILTER (WHERE y = 0 AND p = 0) AS tn, count(*) FILTER (WHERE y = 0 AND p = 1) AS fp,
        count(*) FILTER (WHERE y = 1 AND p = 0) AS fn, count(*) FILTER (WHERE y = 1 AND p = 1) AS tp
-      FROM e GROUP BY model_version),
-g AS (SELECT model_version, s, sum(y) AS pos, sum(1 - y) AS neg FROM e GROUP BY model_version, s),
+      FROM e WHERE p IS NOT NULL GROUP BY model_version),
+g AS (SELECT model_version, s, sum(y) AS pos, sum(1 - y) AS neg FROM e WHERE s IS NOT NULL GROUP BY model_version, s),
 r AS (SELECT *, sum(pos) OVER w AS cum_pos, sum(neg) OVER w AS cum_neg
       FROM g WINDOW w AS (PARTITION BY model_version ORDER BY s DESC ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)),
 k AS (SELECT model_version, sum(pos) AS np, sum(neg) AS nn,
@@ -19,7 +19,7 @@ m AS (SELECT c.*,
         CASE WHEN 2 * tp + fp + fn = 0 THEN 0 ELSE 2 * tp / (2 * tp + fp + fn) END AS f1,
         CASE WHEN k.np > 0 AND k.nn > 0 THEN k.auc_num / (k.np * k.nn) END AS roc_auc,
         CASE WHEN k.np > 0 THEN k.ap_num / k.np END AS average_precision
-      FROM c JOIN k USING (model_version))
+      FROM c LEFT JOIN k USING (model_version))
 SELECT model_version, dataset_size::BIGINT AS dataset_size, tn::BIGINT AS tn, fp::BIGINT AS fp, fn::BIGINT AS fn, tp::BIGINT AS tp,
   round(CAST(CAST(accuracy::DOUBLE AS VARCHAR) AS DECIMAL(38,18)), 4)::DOUBLE AS accuracy,
   round(CAST(CAST(balanced_accuracy::DOUBLE AS VARCHAR) AS DECIMAL(38,18)), 4)::DOUBLE AS balanced_accuracy,

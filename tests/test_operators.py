@@ -407,3 +407,24 @@ def test_registry_appends_without_renumbering(spark, tmp_path):
     second = register_versions(spark, runs([("a", "FINISHED", 1, 0.81), ("d", "FINISHED", 0, 0.85), ("e", "FINISHED", 5, 0.79996)]), root)
     got = {(r["run_id"], r["version"], r["is_latest"]) for r in second.collect()}
     assert got == {("a", 1, False), ("d", 2, False), ("e", 3, True)}
+
+
+def test_running_totals_in_ranges_keep_null_groups_and_outliers(spark):
+    from riskframe.functions.ordered import running_totals
+
+    rows = [(None, 1.0, 1), (None, 2.0, 1), ("a", 1.0, 1), ("a", 1e12, 1)]
+    df = spark.createDataFrame(rows, "g string, x double, w long")
+    got = running_totals(df, ["g"], "x", ["w"], buckets=3).collect()
+    assert sorted((r["g"] or "", r["x"], r["cum_w"]) for r in got) == [("", 1.0, 1), ("", 2.0, 2), ("a", 1.0, 1), ("a", 1e12, 2)]
+
+
+def test_long_and_odd_json_vectors_are_told_apart(spark):
+    from riskframe.operators.requests import parse_vectors
+
+    texts = ["[" + ",".join(["1"] * 100_000) + "]", "[1, 2.5]", '["1", 2]', "[[1], 2]", "[1] 2]", "[1, null]", "[01, 2]", "[]"]
+    df = spark.createDataFrame(list(enumerate(texts)), "i int, t string")
+    got = {r["i"]: (r["status"], r["n_values"]) for r in parse_vectors(df, "t", 2, ["i"]).collect()}
+    assert got.pop(0) == ("bad_width", 100_000)
+    assert got.pop(1) == ("ok", 2)
+    assert {status for status, _ in got.values()} == {"invalid"}
+
