@@ -7,9 +7,8 @@ frequent tokens, a pair of frequent tokens of the same class. Those are the sign
 indexed. Requiring pairs keeps documents that only share a common passage apart.
 
 Documents with equal sets are one node from the start. Nodes with a signature in common are first
-compared with the smallest of them; whatever that leaves in different components is then compared
-pair by pair. So large groups of near copies cost a number of comparisons in proportion to their
-size, and no link is lost. What two prefixes share bounds what their sets can share, which settles
+compared with one of them (STAR_ROUNDS times, with another one each); whatever that leaves in
+different components is then compared pair by pair, so no link is lost. What two prefixes share bounds what their sets can share, which settles
 most pairs before any whole set is fetched.
 """
 
@@ -29,6 +28,7 @@ from riskframe.llm.text_arrays import LOWER, SPACED, SpanHasher, find_words, mix
 
 MAP_BITS = 1 << 26
 SAMPLED_SHARE = 16
+STAR_ROUNDS = 1
 _FREQUENT = np.uint64(1 << 63)
 
 
@@ -215,15 +215,21 @@ def link_near_duplicates(documents: DataFrame, *, key: str = "doc_id", words: in
         _shared_entries(bit_map(counted.select("signature"))), "key long, n long, plain boolean, signature long"
     )
     members = written(members, "jaccard-members")
-    heads = members.groupBy("signature").agg(F.min(F.struct("key", "n", "plain")).alias("x"))
-    stars = _promising(members.join(heads, "signature").select("x", F.struct("key", "n", "plain").alias("y")).filter("x.key < y.key"), percent)
-    links = written(_alike(stars, texts, nodes, words, percent), "jaccard-links")
-    placed = members.join(components(links).withColumnRenamed("node", "key"), "key", "left").withColumn("root", F.coalesce("root", "key"))
-    apart = placed.groupBy("signature").agg(F.min("root").alias("low"), F.max("root").alias("high")).filter("low < high")
-    left = written(placed.join(apart.select("signature"), "signature", "left_semi"), "jaccard-apart")
-    right = left.select("signature", F.struct("key", "n", "plain").alias("y"), F.col("root").alias("other"))
-    crossing = left.select("signature", F.struct("key", "n", "plain").alias("x"), "root").join(right, "signature").filter("root < other")
-    roots = components(links.unionAll(_alike(_promising(crossing, percent), texts, nodes, words, percent)))
+    links, apart = None, members.withColumn("root", F.col("key"))
+    node = F.struct("key", "n", "plain", "root")
+    for turn in range(STAR_ROUNDS):
+        heads = apart.groupBy("signature").agg(F.min_by(node, F.xxhash64("root", F.lit(turn))).alias("head"))
+        stars = apart.join(heads, "signature").filter("root <> head.root").select(F.least("head", node).alias("x"), F.greatest("head", node).alias("y"))
+        found = _alike(_promising(stars, percent), texts, nodes, words, percent)
+        links = written(found if links is None else links.unionAll(found), "jaccard-links")
+        roots = components(links).withColumnRenamed("node", "key")
+        placed = members.join(roots, "key", "left").withColumn("root", F.coalesce("root", "key"))
+        several = placed.groupBy("signature").agg(F.min("root").alias("low"), F.max("root").alias("high")).filter("low < high")
+        apart = written(placed.join(several.select("signature"), "signature", "left_semi"), "jaccard-apart")
+    others = apart.select("signature", node.alias("y"))
+    crossing = apart.select("signature", node.alias("x")).join(others, "signature").filter("x.root < y.root")
+    links = written(links.unionAll(_alike(_promising(crossing, percent), texts, nodes, words, percent)), "jaccard-links")
+    roots = components(links)
     rooted = nodes.join(roots.withColumnRenamed("node", "key"), "key", "left").select("key", F.coalesce("root", "key").alias("root"), "id")
     smallest = rooted.groupBy("root").agg(F.min("id").alias("component_id"))
     placed = rooted.join(smallest, "root").select("key", "component_id")
