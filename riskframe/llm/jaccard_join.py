@@ -8,8 +8,8 @@ indexed. Requiring pairs keeps documents that only share a common passage apart.
 
 Documents with equal sets are one node from the start. Nodes with a signature in common are first
 compared with one of them (STAR_ROUNDS times, with another one each); whatever that leaves in
-different components is then compared pair by pair, so no link is lost. What two prefixes share bounds what their sets can share, which settles
-most pairs before any whole set is fetched.
+different components is then compared pair by pair, so no link is lost. What two prefixes share
+bounds what their sets can share, which settles most pairs before any whole set is fetched.
 """
 
 from __future__ import annotations
