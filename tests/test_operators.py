@@ -26,10 +26,9 @@ def test_parse_plain_decimal_rejects_non_plain_forms(spark):
     assert [r["v"] for r in rows] == [29.85, 1889.5, None, None, None, None, None, -3.0, 4.0, None, None, None, None]
 
 
-def test_median_of_five_customer_fixture(spark):
-    # The blank is excluded; the median of 29.85, 1889.5, 1840.75, 151.65 is (151.65 + 1840.75) / 2.
-    df = spark.createDataFrame([(29.85,), (1889.5,), (None,), (1840.75,), (151.65,)], "v double")
-    assert exact_median(df, "v").first()["median"] == pytest.approx(996.2)
+def test_median_skips_missing_values(spark):
+    df = spark.createDataFrame([(4.0,), (10.0,), (None,), (1.0,), (20.0,)], "v double")
+    assert exact_median(df, "v").first()["median"] == 7.0
 
 
 def test_exact_median_odd_even_and_groups(spark):
@@ -341,19 +340,18 @@ def test_statistical_report_dispatch(spark):
         assert all(r["dataset_drift"] == (drifted * 2 >= 3) for r in day_rows)
 
 
-def test_five_customer_fixture_prepares_as_expected(spark):
-    # Five made-up customers (the classic preprocessing fixture), one with a blank TotalCharges.
+def test_small_table_prepares_as_expected(spark):
+    # Four customers made up for this test, one with a blank TotalCharges.
     from riskframe.contract import FEATURES, RAW_CUSTOMER_SCHEMA
     from riskframe.operators.prepare import prepare
 
     base = {f.name: None for f in RAW_CUSTOMER_SCHEMA.fields}
     rows = []
     spec = [
-        ("0001", "Female", 0, "Yes", "No", 1, "No", "DSL", "Month-to-month", 29.85, "29.85", "Yes"),
-        ("0002", "Male", 0, "No", "No", 34, "Yes", "Fiber optic", "One year", 56.95, "1889.5", "No"),
-        ("0003", "Male", 1, "No", "Yes", 2, "Yes", "DSL", "Month-to-month", 53.85, " ", "Yes"),
-        ("0004", "Female", 0, "Yes", "No", 45, "Yes", "Fiber optic", "Two year", 42.30, "1840.75", "No"),
-        ("0005", "Male", 1, "No", "Yes", 8, "Yes", "No", "One year", 70.70, "151.65", "No"),
+        ("A1", "Male", 1, "Yes", "Yes", 60, "Yes", "Fiber optic", "Two year", 90.0, "5400", "No"),
+        ("A2", "Female", 0, "No", "No", 3, "Yes", "No", "Month-to-month", 20.0, "60.5", "Yes"),
+        ("A3", "Female", 0, "No", "Yes", 0, "No", "DSL", "One year", 35.5, " ", "No"),
+        ("A4", "Male", 0, "Yes", "No", 12, "Yes", "Fiber optic", "Month-to-month", 80.25, "963", "Yes"),
     ]
     for cid, g, sc, pa, de, te, ph, inet, con, mc, tc, ch in spec:
         r = dict(base)
@@ -364,11 +362,11 @@ def test_five_customer_fixture_prepares_as_expected(spark):
     prepared, _ = prepare(raw)
     out = {r["customerID"]: r for r in prepared.collect()}
     assert prepared.columns == ["customerID", *FEATURES, "Churn"]
-    assert [out[k]["gender"] for k in sorted(out)] == [0, 1, 1, 0, 1]
-    assert [out[k]["InternetService"] for k in sorted(out)] == [0, 1, 0, 1, 2]
-    assert [out[k]["Contract"] for k in sorted(out)] == [0, 1, 0, 2, 1]
-    assert [out[k]["Churn"] for k in sorted(out)] == [1, 0, 1, 0, 0]
-    assert out["0003"]["TotalCharges"] == pytest.approx(996.2)
+    assert [out[k]["gender"] for k in sorted(out)] == [1, 0, 0, 1]
+    assert [out[k]["InternetService"] for k in sorted(out)] == [1, 2, 0, 1]
+    assert [out[k]["Contract"] for k in sorted(out)] == [2, 0, 1, 0]
+    assert [out[k]["Churn"] for k in sorted(out)] == [0, 1, 0, 1]
+    assert out["A3"]["TotalCharges"] == 963.0  # the median of 60.5, 963 and 5400
     assert all(v is not None for r in out.values() for v in r)
 
 
