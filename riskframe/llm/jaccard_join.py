@@ -7,9 +7,15 @@ frequent tokens, a pair of frequent tokens of the same class. Those are the sign
 indexed. Requiring pairs keeps documents that only share a common passage apart.
 
 Documents with equal sets are one node from the start. Nodes with a signature in common are first
-compared with one of them (STAR_ROUNDS times, with another one each); whatever that leaves in
-different components is then compared pair by pair, so no link is lost. What two prefixes share
-bounds what their sets can share, which settles most pairs before any whole set is fetched.
+compared with one of them, their hub: the one with the fewest rare tokens, which is nearest to the
+text that the others were copied from. What that leaves in different components is compared pair by
+pair where at most SMALL_GROUP nodes share the signature. In a larger group each node is described by its
+difference from the hub. Two alike nodes, one of which is not alike the hub, differ from the hub in
+the same way in part, so that only nodes that share such a difference meet. No link is lost, and
+neither a common passage nor a text with many loose copies makes all its documents meet.
+
+What two prefixes share bounds what their sets can share, which settles most pairs before any
+whole set is fetched.
 """
 
 from __future__ import annotations
@@ -28,7 +34,7 @@ from riskframe.llm.text_arrays import LOWER, SPACED, SpanHasher, find_words, mix
 
 MAP_BITS = 1 << 26
 SAMPLED_SHARE = 16
-STAR_ROUNDS = 1
+SMALL_GROUP = 8
 _FREQUENT = np.uint64(1 << 63)
 
 
@@ -96,17 +102,18 @@ def _marked(bits: np.ndarray, tokens: np.ndarray) -> np.ndarray:
 def _index(frequent: np.ndarray, size: int, percent: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            counts, keys, plain, found = [], [], [], []
+            counts, keys, rare, plain, found = [], [], [], [], []
             for tokens in token_sets(batch.column("text"), size):
                 counts.append(len(tokens))
                 keys.append(set_key(tokens))
                 ordered = np.sort(tokens | np.where(_marked(frequent, tokens), _FREQUENT, np.uint64(0)))
+                rare.append(int(np.searchsorted(ordered, _FREQUENT)))
                 found.append(signatures(ordered, percent).view(np.int64))
                 plain.append(len(found[-1]) > 0 and np.array_equal(found[-1], ordered[: len(found[-1])].view(np.int64)))
             ends = np.cumsum([0, *map(len, found)]).astype(np.int32)
             lists = pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate([np.zeros(0, np.int64), *found])))
-            columns = [batch.column("id"), pa.array(counts, pa.int64()), pa.array(keys, pa.int64()), pa.array(plain, pa.bool_()), lists]
-            yield pa.record_batch(columns, names=["id", "n", "key", "plain", "signatures"])
+            columns = [batch.column("id"), pa.array(counts, pa.int64()), pa.array(keys, pa.int64()), pa.array(rare, pa.int64()), pa.array(plain, pa.bool_()), lists]
+            yield pa.record_batch(columns, names=["id", "n", "key", "rare", "plain", "signatures"])
 
     return run
 
@@ -130,8 +137,8 @@ def _shared_entries(bits: np.ndarray) -> Callable[[Iterator[pa.RecordBatch]], It
             rows = np.repeat(np.arange(batch.num_rows), lists.value_lengths().to_numpy(zero_copy_only=False))
             kept = _marked(bits, found.view(np.uint64))
             rows = pa.array(rows[kept])
-            kept_columns = [batch.column(c).take(rows) for c in ("key", "n", "plain")]
-            yield pa.record_batch([*kept_columns, pa.array(found[kept])], names=["key", "n", "plain", "signature"])
+            kept_columns = [batch.column(c).take(rows) for c in ("key", "n", "rare", "plain")]
+            yield pa.record_batch([*kept_columns, pa.array(found[kept])], names=["key", "n", "rare", "plain", "signature"])
 
     return run
 
@@ -158,20 +165,58 @@ def frequent_tokens(texts: DataFrame, size: int) -> np.ndarray:
     return bit_map(tokens.filter("n > 2 and low < high").select("token"))
 
 
+def _whole_sets(keys: DataFrame, texts: DataFrame, nodes: DataFrame, size: int) -> DataFrame:
+    """The tokens of the nodes in the only column of `keys`."""
+    ids = sized(written(nodes.join(sized(keys.distinct()), "key", "left_semi").select("id"), "jaccard-ids"))
+    return written(texts.join(ids, "id", "left_semi").mapInArrow(_sets(size), "key long, tokens array<long>").dropDuplicates(["key"]), "jaccard-sets")
+
+
+def _with_sets(pairs: DataFrame, sets: DataFrame) -> DataFrame:
+    """Append the tokens of both nodes of each pair (a, b)."""
+    of_a, of_b = (sets.select(F.col("key").alias(c), F.col("tokens").alias(f"of_{c}")) for c in "ab")
+    return pairs.join(of_a, "a").join(of_b, "b")
+
+
 def _alike(pairs: DataFrame, texts: DataFrame, nodes: DataFrame, size: int, percent: int) -> DataFrame:
     """Those of `pairs` (a, b) whose sets are at least `percent` alike."""
     pairs = written(pairs, "jaccard-pairs")
-    used = sized(pairs.select(F.col("a").alias("key")).unionAll(pairs.select("b")).distinct())
-    ids = sized(written(nodes.join(used, "key", "left_semi").select("id"), "jaccard-ids"))
-    sets = written(texts.join(ids, "id", "left_semi").mapInArrow(_sets(size), "key long, tokens array<long>").dropDuplicates(["key"]), "jaccard-sets")
-    both = (
-        pairs.join(sets.select(F.col("key").alias("a"), F.col("tokens").alias("of_a")), "a")
-        .join(sets.select(F.col("key").alias("b"), F.col("tokens").alias("of_b")), "b")
-    )
+    both = _with_sets(pairs, _whole_sets(pairs.select(F.col("a").alias("key")).unionAll(pairs.select("b")), texts, nodes, size))
     shared = F.size(F.array_intersect("of_a", "of_b"))
     return both.filter(100 * shared >= percent * (F.size("of_a") + F.size("of_b") - shared)).select("a", "b")
 
 
+def _sharing_differences(spokes: DataFrame, texts: DataFrame, nodes: DataFrame, size: int, percent: int) -> DataFrame:
+    """Pairs (a, b) of nodes of the same hub that may be alike although one is not alike the hub.
+
+    `spokes` has (a, b): a hub and one of its nodes. Sets are alike if their difference, the tokens
+    that only one of them has, is at most r/q of their summed sizes, with q = 100 + percent and
+    r = 100 - percent. Let x and y differ from the hub by dx and dy tokens. They differ from each
+    other by dx + dy less twice what the two differences share, so alike sets share at least
+    (dx + dy - r/q * (|x| + |y|)) / 2 of them. That is above 0 if x or y is far, that is, not alike
+    the hub, and gives a prefix of each difference (what the hub lacks comes first) in which they
+    meet: a short one for a far partner, a long one where only the node itself is far.
+    """
+    q, r = 100 + percent, 100 - percent
+    spokes = written(spokes, "jaccard-spokes")
+    both = _with_sets(spokes, _whole_sets(spokes.select(F.col("a").alias("key")).unionAll(spokes.select("b")), texts, nodes, size))
+    differences = both.select(
+        F.col("a").alias("hub"), F.col("b").alias("key"), F.size("of_a").alias("hub_n"), F.size("of_b").alias("n"),
+        F.concat(F.array_sort(F.array_except("of_b", "of_a")), F.array_sort(F.array_except("of_a", "of_b"))).alias("tokens"),
+    ).withColumn("d", F.size("tokens"))
+    far = f"d * {q} > (n + hub_n) * {r}"
+    short = f"d - (d * {q} + (hub_n - n) * {r}) div {2 * q}"
+    long = f"d - (d * {q} - (hub_n + n) * {r}) div {2 * q}"
+    entries = differences.selectExpr("hub", "key", "n", "d", f"{far} as far", f"{short} as short", f"slice(tokens, 1, int(if({far}, greatest({short}, {long}), {short}))) as tokens")
+    entries = written(entries.selectExpr("hub", "key", "n", "d", "far", "short", "posexplode(tokens) as (place, token)"), "jaccard-differences")
+    x, y = entries.filter("far").alias("x"), entries.filter("place < short").alias("y")
+    meets = (
+        "x.hub = y.hub and x.token = y.token and (not y.far or (x.place < x.short and x.key < y.key))"
+        f" and least(x.n, y.n) * 100 >= greatest(x.n, y.n) * {percent}"
+        f" and 2 * {q} * least(x.d - x.place, y.d - y.place) >= (x.d + y.d) * {q} - (x.n + y.n) * {r}"
+    )
+    return x.join(y, F.expr(meets)).select(F.least("x.key", "y.key").alias("a"), F.greatest("x.key", "y.key").alias("b")).distinct()
+
+
 def _promising(meetings: DataFrame, percent: int) -> DataFrame:
     """Pairs (a, b) that may be alike, from one row (x, y) for each signature that they share.
 
@@ -204,31 +249,41 @@ def link_near_duplicates(documents: DataFrame, *, key: str = "doc_id", words: in
     texts = kept.select(F.col(key).alias("id"), "text").filter("id is not null")
     indexed = texts.mapInArrow(
         _index(frequent_tokens(texts, words), words, percent),
-        T.StructType([texts.schema["id"], *T.StructType.fromDDL("n long, key long, plain boolean, signatures array<long>").fields]),
+        T.StructType([texts.schema["id"], *T.StructType.fromDDL("n long, key long, rare long, plain boolean, signatures array<long>").fields]),
     )
     indexed = written(indexed, "jaccard-index")
     firsts = indexed.filter("n > 0").groupBy("key").agg(F.min("id").alias("first"), F.count("*").alias("copies"))
     copied = sized(written(firsts.filter("copies > 1").select("key", "first"), "jaccard-copies"))
     nodes = indexed.filter("n > 0").join(copied, "key", "left").filter("first is null or id = first").drop("first")
     counted = nodes.select(F.explode("signatures").alias("signature")).groupBy("signature").count().filter("count > 1")
-    members = nodes.select("key", "n", "plain", "signatures").mapInArrow(
-        _shared_entries(bit_map(counted.select("signature"))), "key long, n long, plain boolean, signature long"
+    members = nodes.select("key", "n", "rare", "plain", "signatures").mapInArrow(
+        _shared_entries(bit_map(counted.select("signature"))), "key long, n long, rare long, plain boolean, signature long"
     )
     members = written(members, "jaccard-members")
-    links, apart = None, members.withColumn("root", F.col("key"))
-    node = F.struct("key", "n", "plain", "root")
-    for turn in range(STAR_ROUNDS):
-        heads = apart.groupBy("signature").agg(F.min_by(node, F.xxhash64("root", F.lit(turn))).alias("head"))
-        stars = apart.join(heads, "signature").filter("root <> head.root").select(F.least("head", node).alias("x"), F.greatest("head", node).alias("y"))
-        found = _alike(_promising(stars, percent), texts, nodes, words, percent)
-        links = written(found if links is None else links.unionAll(found), "jaccard-links")
-        roots = components(links).withColumnRenamed("node", "key")
-        placed = members.join(roots, "key", "left").withColumn("root", F.coalesce("root", "key"))
-        several = placed.groupBy("signature").agg(F.min("root").alias("low"), F.max("root").alias("high")).filter("low < high")
-        apart = written(placed.join(several.select("signature"), "signature", "left_semi"), "jaccard-apart")
-    others = apart.select("signature", node.alias("y"))
-    crossing = apart.select("signature", node.alias("x")).join(others, "signature").filter("x.root < y.root")
-    links = written(links.unionAll(_alike(_promising(crossing, percent), texts, nodes, words, percent)), "jaccard-links")
+    node = F.struct("key", "n", "plain")
+    hubs = members.groupBy("signature").agg(F.min_by(node, F.struct("rare", -F.col("n"), "key")).alias("hub"), F.count("*").alias("nodes"))
+    hubs = written(hubs.filter("nodes > 1"), "jaccard-hubs")
+    spokes = members.join(hubs, "signature").filter("key <> hub.key")
+    spokes = written(spokes.select("signature", "nodes", "hub", node.alias("node")), "jaccard-meetings")
+    near = written(_alike(_promising(spokes.select(F.col("hub").alias("x"), F.col("node").alias("y")), percent), texts, nodes, words, percent), "jaccard-links")
+    roots = sized(components(near))
+    root_of_node, root_of_hub = (roots.select(F.col("node").alias(f"{c}_key"), F.col("root").alias(f"{c}_root")) for c in ("node", "hub"))
+    placed = (
+        spokes.filter("nodes > 2").withColumn("node_key", F.col("node.key")).withColumn("hub_key", F.col("hub.key"))
+        .join(root_of_node, "node_key", "left").join(root_of_hub, "hub_key", "left")
+        .withColumn("root", F.coalesce("node_root", "node_key"))
+        .withColumn("apart", F.col("root") != F.coalesce("hub_root", "hub_key"))
+    )
+    placed = written(placed.select("signature", "nodes", "hub_key", "node", "root", "apart"), "jaccard-placed")
+    open_groups = placed.groupBy("signature").agg(F.max("apart").alias("open")).filter("open")
+    placed = written(placed.join(open_groups.select("signature"), "signature", "left_semi"), "jaccard-apart")
+    small = placed.filter(f"nodes <= {SMALL_GROUP}")
+    others = small.select("signature", F.col("node").alias("y"), F.col("root").alias("other"))
+    crossing = small.select("signature", F.col("node").alias("x"), "root").join(others, "signature").filter("root < other")
+    crossing = crossing.select(F.least("x", "y").alias("x"), F.greatest("x", "y").alias("y"))
+    large = placed.filter(f"nodes > {SMALL_GROUP}").select(F.col("hub_key").alias("a"), F.col("node.key").alias("b")).distinct()
+    left = _promising(crossing, percent).unionAll(_sharing_differences(large, texts, nodes, words, percent)).distinct()
+    links = written(near.unionAll(_alike(left, texts, nodes, words, percent)), "jaccard-links")
     roots = components(links)
     rooted = nodes.join(roots.withColumnRenamed("node", "key"), "key", "left").select("key", F.coalesce("root", "key").alias("root"), "id")
     smallest = rooted.groupBy("root").agg(F.min("id").alias("component_id"))

@@ -106,6 +106,14 @@ def test_links_match_brute_force(spark):
                 copy[chance.randrange(len(copy))] = f"new{chance.randint(0, 9)}"
             texts.append(" ".join(copy))
     texts += ["shared boilerplate line of nine words in every text " + s for s in sentences(9, 60, 10)]
+    loose = [sentences(15, 1, 160)[0].split()]
+    for _ in range(100):
+        copy = list(chance.choice(loose))
+        for turn in range(chance.randint(1, 6)):
+            at = chance.randrange(len(copy))
+            copy[at : at + chance.randint(0, 1)] = [f"other{len(loose)}x{turn}"] * chance.randint(0, 1)
+        loose.append(copy)
+    texts += [" ".join(words) for words in loose]
     shingles = []
     for text in texts:
         words = (text or "").lower().replace(" ", "_").replace("　", "_").split()
