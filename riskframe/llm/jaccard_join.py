@@ -34,7 +34,7 @@ from riskframe.llm.text_arrays import LOWER, SPACED, SpanHasher, find_words, mix
 
 MAP_BITS = 1 << 26
 SAMPLED_SHARE = 16
-SMALL_GROUP = 8
+SMALL_GROUP = 100
 _FREQUENT = np.uint64(1 << 63)
 
 
@@ -143,6 +143,14 @@ def _shared_entries(bits: np.ndarray) -> Callable[[Iterator[pa.RecordBatch]], It
     return run
 
 
+def _only_marked(bits: np.ndarray, column: str) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.filter(pa.array(_marked(bits, batch.column(column).to_numpy().view(np.uint64))))
+
+    return run
+
+
 def bit_map(numbers: DataFrame) -> np.ndarray:
     """A bit map of fixed size with the bits of all numbers in the only column of a table."""
     unsigned = F.col(numbers.columns[0]).bitwiseAND(F.lit(MAP_BITS - 1)) + 1
@@ -206,11 +214,15 @@ def _sharing_differences(spokes: DataFrame, texts: DataFrame, nodes: DataFrame,
     far = f"d * {q} > (n + hub_n) * {r}"
     short = f"d - (d * {q} + (hub_n - n) * {r}) div {2 * q}"
     long = f"d - (d * {q} - (hub_n + n) * {r}) div {2 * q}"
-    entries = differences.selectExpr("hub", "key", "n", "d", f"{far} as far", f"{short} as short", f"slice(tokens, 1, int(if({far}, greatest({short}, {long}), {short}))) as tokens")
-    entries = written(entries.selectExpr("hub", "key", "n", "d", "far", "short", "posexplode(tokens) as (place, token)"), "jaccard-differences")
+    prefix = f"slice(tokens, 1, int(if({far}, greatest({short}, {long}), {short})))"
+    differences = written(differences.selectExpr("hub", "key", "n", "d", f"{far} as far", f"{short} as short", f"{prefix} as tokens"), "jaccard-differences")
+    entries = differences.selectExpr("hub", "key", "n", "d", "far", "short", "posexplode(tokens) as (place, token)")
+    entries = entries.withColumn("token", F.xxhash64("hub", "token"))
+    shared = bit_map(entries.groupBy("token").count().filter("count > 1").select("token"))
+    entries = written(entries.mapInArrow(_only_marked(shared, "token"), entries.schema), "jaccard-entries")
     x, y = entries.filter("far").alias("x"), entries.filter("place < short").alias("y")
     meets = (
-        "x.hub = y.hub and x.token = y.token and (not y.far or (x.place < x.short and x.key < y.key))"
+        "x.token = y.token and x.hub = y.hub and (not y.far or (x.place < x.short and x.key < y.key))"
         f" and least(x.n, y.n) * 100 >= greatest(x.n, y.n) * {percent}"
         f" and 2 * {q} * least(x.d - x.place, y.d - y.place) >= (x.d + y.d) * {q} - (x.n + y.n) * {r}"
     )

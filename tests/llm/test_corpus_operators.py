@@ -11,7 +11,7 @@ import zlib
 import numpy as np
 import pytest
 
-from riskframe.llm import partial_matching
+from riskframe.llm import jaccard_join, partial_matching
 from riskframe.llm.components import components
 from riskframe.llm.decontamination import find_passages
 from riskframe.llm.html_text import extract_text, visible_text
@@ -95,7 +95,9 @@ def test_passages_match_brute_force(spark, block_windows):
     assert len(found) == len(texts)
 
 
-def test_links_match_brute_force(spark):
+@pytest.mark.parametrize("small_group", [jaccard_join.SMALL_GROUP, 4])
+def test_links_match_brute_force(spark, monkeypatch, small_group):
+    monkeypatch.setattr(jaccard_join, "SMALL_GROUP", small_group)
     chance = random.Random(11)
     base = [s.split() for s in sentences(7, 12, 120)]
     texts = list(ODD_TEXTS)
