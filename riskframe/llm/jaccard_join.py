@@ -129,16 +129,16 @@ def _sets(size: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordB
     return run
 
 
-def _shared_entries(bits: np.ndarray) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+def _shared_signatures(bits: np.ndarray) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             lists = batch.column("signatures")
             found = lists.flatten().to_numpy(zero_copy_only=False)
             rows = np.repeat(np.arange(batch.num_rows), lists.value_lengths().to_numpy(zero_copy_only=False))
             kept = _marked(bits, found.view(np.uint64))
-            rows = pa.array(rows[kept])
-            kept_columns = [batch.column(c).take(rows) for c in ("key", "n", "rare", "plain")]
-            yield pa.record_batch([*kept_columns, pa.array(found[kept])], names=["key", "n", "rare", "plain", "signature"])
+            ends = np.cumsum([0, *np.bincount(rows[kept], minlength=batch.num_rows)]).astype(np.int32)
+            lists = pa.ListArray.from_arrays(pa.array(ends), pa.array(found[kept]))
+            yield pa.record_batch([*(batch.column(c) for c in ("key", "n", "rare", "plain")), lists], names=["key", "n", "rare", "plain", "signatures"])
 
     return run
 
@@ -229,24 +229,30 @@ def _sharing_differences(spokes: DataFrame, texts: DataFrame, nodes: DataFrame,
     return x.join(y, F.expr(meets)).select(F.least("x.key", "y.key").alias("a"), F.greatest("x.key", "y.key").alias("b")).distinct()
 
 
-def _promising(meetings: DataFrame, percent: int) -> DataFrame:
-    """Pairs (a, b) that may be alike, from one row (x, y) for each signature that they share.
+def _promising(meetings: DataFrame, nodes: DataFrame, percent: int) -> DataFrame:
+    """Pairs (a, b) that may be alike, from rows (x, y) for signatures that they share.
 
     Whatever the prefix that ends first shares with the other set lies in the other prefix too, and
     a set has one token less beyond its prefix than it must share. So the number of shared
     signatures bounds the overlap, if neither prefix was extended into pairs of frequent tokens.
+    `meetings` may lack some of a pair's signatures, those with another hub for instance. Pairs for
+    which its rows are too few are therefore judged by the signatures that `nodes` has for both.
     """
     beyond = f"(greatest(x.n, y.n) * {percent} + 99) div 100 - 1"
-    return (
+    enough = f"(shared + beyond) * {100 + percent} >= total * {percent}"
+    counted = (
         meetings.filter(f"least(x.n, y.n) * 100 >= greatest(x.n, y.n) * {percent}")
         .groupBy(F.col("x.key").alias("a"), F.col("y.key").alias("b"))
         .agg(
             F.count("*").alias("shared"), F.first(F.expr("x.plain and y.plain")).alias("plain"),
             F.first(F.expr(beyond)).alias("beyond"), F.first(F.expr("x.n + y.n")).alias("total"),
         )
-        .filter(f"not plain or (shared + beyond) * {100 + percent} >= total * {percent}")
-        .select("a", "b")
     )
+    counted = written(counted, "jaccard-counted")
+    of_a, of_b = (nodes.select(F.col("key").alias(c), F.col("signatures").alias(f"of_{c}")) for c in "ab")
+    unsure = counted.filter(f"plain and not {enough}").drop("shared").join(of_a, "a").join(of_b, "b")
+    unsure = unsure.withColumn("shared", F.size(F.array_intersect("of_a", "of_b")))
+    return counted.filter(f"not plain or {enough}").select("a", "b").unionAll(unsure.filter(enough).select("a", "b"))
 
 
 def link_near_duplicates(documents: DataFrame, *, key: str = "doc_id", words: int = 5, percent: int = 75) -> DataFrame:
@@ -268,16 +274,18 @@ def link_near_duplicates(documents: DataFrame, *, key: str = "doc_id", words: in
     copied = sized(written(firsts.filter("copies > 1").select("key", "first"), "jaccard-copies"))
     nodes = indexed.filter("n > 0").join(copied, "key", "left").filter("first is null or id = first").drop("first")
     counted = nodes.select(F.explode("signatures").alias("signature")).groupBy("signature").count().filter("count > 1")
-    members = nodes.select("key", "n", "rare", "plain", "signatures").mapInArrow(
-        _shared_entries(bit_map(counted.select("signature"))), "key long, n long, rare long, plain boolean, signature long"
+    sharing = nodes.select("key", "n", "rare", "plain", "signatures").mapInArrow(
+        _shared_signatures(bit_map(counted.select("signature"))), "key long, n long, rare long, plain boolean, signatures array<long>"
     )
-    members = written(members, "jaccard-members")
+    sharing = written(sharing.filter(F.size("signatures") > 0), "jaccard-members")
+    members = sharing.select("key", "n", "rare", "plain", F.explode("signatures").alias("signature"))
     node = F.struct("key", "n", "plain")
     hubs = members.groupBy("signature").agg(F.min_by(node, F.struct("rare", -F.col("n"), "key")).alias("hub"), F.count("*").alias("nodes"))
     hubs = written(hubs.filter("nodes > 1"), "jaccard-hubs")
     spokes = members.join(hubs, "signature").filter("key <> hub.key")
     spokes = written(spokes.select("signature", "nodes", "hub", node.alias("node")), "jaccard-meetings")
-    near = written(_alike(_promising(spokes.select(F.col("hub").alias("x"), F.col("node").alias("y")), percent), texts, nodes, words, percent), "jaccard-links")
+    meetings = spokes.select(F.col("hub").alias("x"), F.col("node").alias("y"))
+    near = written(_alike(_promising(meetings, sharing, percent), texts, nodes, words, percent), "jaccard-links")
     roots = sized(components(near))
     root_of_node, root_of_hub = (roots.select(F.col("node").alias(f"{c}_key"), F.col("root").alias(f"{c}_root")) for c in ("node", "hub"))
     placed = (
@@ -294,7 +302,7 @@ def link_near_duplicates(documents: DataFrame, *, key: str = "doc_id", words: in
     crossing = small.select("signature", F.col("node").alias("x"), "root").join(others, "signature").filter("root < other")
     crossing = crossing.select(F.least("x", "y").alias("x"), F.greatest("x", "y").alias("y"))
     large = placed.filter(f"nodes > {SMALL_GROUP}").select(F.col("hub_key").alias("a"), F.col("node.key").alias("b")).distinct()
-    left = _promising(crossing, percent).unionAll(_sharing_differences(large, texts, nodes, words, percent)).distinct()
+    left = _promising(crossing, sharing, percent).unionAll(_sharing_differences(large, texts, nodes, words, percent)).distinct()
     links = written(near.unionAll(_alike(left, texts, nodes, words, percent)), "jaccard-links")
     roots = components(links)
     rooted = nodes.join(roots.withColumnRenamed("node", "key"), "key", "left").select("key", F.coalesce("root", "key").alias("root"), "id")

@@ -95,6 +95,25 @@ def test_passages_match_brute_force(spark, block_windows):
     assert len(found) == len(texts)
 
 
+def linked(texts):
+    """Number of shingles and component of each text, by comparing all pairs."""
+    shingles = []
+    for text in texts:
+        words = (text or "").lower().replace(" ", "_").replace("　", "_").split()
+        shingles.append({tuple(words[i : i + 5]) for i in range(max(len(words) - 4, 1))} if words else set())
+    root = list(range(len(texts)))
+    for _ in range(len(texts)):
+        before = list(root)
+        for i, a in enumerate(shingles):
+            for j in range(i):
+                shared = len(a & shingles[j])
+                if shared and 100 * shared >= 75 * len(a | shingles[j]):
+                    root[i] = root[j] = min(root[i], root[j])
+        if root == before:
+            break
+    return {i: (len(s), root[i]) for i, s in enumerate(shingles)}
+
+
 @pytest.mark.parametrize("small_group", [jaccard_join.SMALL_GROUP, 4])
 def test_links_match_brute_force(spark, monkeypatch, small_group):
     monkeypatch.setattr(jaccard_join, "SMALL_GROUP", small_group)
@@ -116,22 +135,19 @@ def test_links_match_brute_force(spark, monkeypatch, small_group):
             copy[at : at + chance.randint(0, 1)] = [f"other{len(loose)}x{turn}"] * chance.randint(0, 1)
         loose.append(copy)
     texts += [" ".join(words) for words in loose]
-    shingles = []
-    for text in texts:
-        words = (text or "").lower().replace(" ", "_").replace("　", "_").split()
-        shingles.append({tuple(words[i : i + 5]) for i in range(max(len(words) - 4, 1))} if words else set())
-    root = list(range(len(texts)))
-    for _ in range(len(texts)):
-        before = list(root)
-        for i, a in enumerate(shingles):
-            for j in range(i):
-                shared = len(a & shingles[j])
-                if shared and 100 * shared >= 75 * len(a | shingles[j]):
-                    root[i] = root[j] = min(root[i], root[j])
-        if root == before:
-            break
     found = {r.doc_id: (r.n_shingles, r.component_id) for r in link_near_duplicates(table(spark, texts)).collect()}
-    assert found == {i: (len(s), root[i]) for i, s in enumerate(shingles)}
+    assert found == linked(texts)
+
+
+def test_near_copies_link_although_another_text_quotes_half_of_them(spark):
+    texts = []
+    for seed in range(10):
+        chance = random.Random(seed)
+        common, *own = ([f"w{chance.getrandbits(40)}" for _ in range(n)] for n in (349, 55, 55, 10))
+        texts += [" ".join(words) for words in (common + own[0], common + own[1], common[170:] + own[2])]
+    expected = linked(texts)
+    assert [root for _, root in expected.values()] == [i - (i % 3 == 1) for i in range(30)]
+    assert {r.doc_id: (r.n_shingles, r.component_id) for r in link_near_duplicates(table(spark, texts)).collect()} == expected
 
 
 def test_components_of_chains_and_stars(spark):
