@@ -185,6 +185,18 @@ def test_context_model_is_a_probability_and_learns(spark):
     assert all(a > b for a, b in zip(found[:30], found[30:60], strict=True)) and all(s < 0 for s in found)
 
 
+def test_a_large_context_model_scores_like_a_small_one(spark, monkeypatch):
+    training, texts = table(spark, sentences(17, 60)), table(spark, sentences(17, 80)[50:] + sentences(18, 10) + ODD_TEXTS)
+
+    def scores():
+        return [r.score for r in partial_matching.score(texts, partial_matching.train(training)).orderBy("doc_id").collect()]
+
+    expected = scores()
+    monkeypatch.setattr(partial_matching, "MOST_NODES", 500)
+    monkeypatch.setattr(partial_matching, "BUCKET_KEYS", 20)
+    assert scores() == pytest.approx(expected)
+
+
 def test_word_baseline_matches_its_formula(spark, monkeypatch):
     from riskframe.llm import word_baseline
 
