@@ -30,6 +30,10 @@ IMPLIED_ENDS = {
     "tbody": ({"thead", "tbody", "tfoot"}, {"table"}), "thead": ({"tbody"}, {"table"}), "tfoot": ({"thead", "tbody"}, {"table"}),
     "body": ({"head"}, {"html"}),
 }
+#: Elements that may stand in a head; any other start tag ends it.
+HEAD_CONTENT = {"base", "basefont", "bgsound", "link", "meta", "noframes", "noscript", "script", "style", "template", "title"}
+#: Elements that "/>" ends; HTML's own elements stay open.
+FOREIGN = {"svg", "math"}
 _INVISIBLE = re.compile(r"(?:^|;)\s*(?:display\s*:\s*none|visibility\s*:\s*(?:hidden|collapse))", re.IGNORECASE)
 
 
@@ -57,7 +61,13 @@ class TreeBuilder(HTMLParser):
             if self._path[depth].tag in within:
                 return
 
+    def _leave_head(self) -> None:
+        if self._path[-1].tag == "head":
+            self._path.pop()
+
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
+        if tag not in HEAD_CONTENT:
+            self._leave_head()
         if tag in IMPLIED_ENDS:
             self._close(*IMPLIED_ENDS[tag])
         elif tag in BLOCKS:
@@ -72,11 +82,15 @@ class TreeBuilder(HTMLParser):
 
     def handle_startendtag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         self.handle_starttag(tag, attrs)
+        if tag in FOREIGN:
+            self._path.pop()
 
     def handle_endtag(self, tag: str) -> None:
         self._close({tag}, {"table"} if tag not in {"table", "html", "body"} else set())
 
     def handle_data(self, data: str) -> None:
+        if data.strip(" \t\n\f\r"):
+            self._leave_head()
         self._path[-1].children.append(data)
 
 

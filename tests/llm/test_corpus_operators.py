@@ -251,3 +251,17 @@ def test_visible_text(spark):
     assert visible_text("<div>" * 5000 + "deep") == "deep"
     pages = spark.createDataFrame([(1, None, "x"), (2, "</td></p><b>a", "x")], "page_id long, html string, text string")
     assert [r.text for r in extract_text(pages).orderBy("page_id").collect()] == ["", "a"]
+
+
+@pytest.mark.parametrize(
+    ("page", "text"),
+    [
+        ("<html><head><title>T</title><p>Text", "Text"),
+        ("<head>\n<meta charset=utf-8><script>no</script>\nText <b>more</b>", "Text more"),
+        ("<head><title>T</title><style>no</style></head><body>Text", "Text"),
+        ("<div>One <svg/>two</div>three", "One two\nthree"),
+        ("<p>One <svg><path d='M0 0'/><text>no</text></svg>two", "One two"),
+    ],
+)
+def test_text_after_an_open_head_or_a_closed_image_is_visible(page, text):
+    assert visible_text(page) == text
