@@ -11,7 +11,7 @@ import zlib
 import numpy as np
 import pytest
 
-from riskframe.llm import jaccard_join, partial_matching
+from riskframe.llm import jaccard_join, partial_matching, queries
 from riskframe.llm.components import components
 from riskframe.llm.decontamination import find_passages
 from riskframe.llm.html_text import extract_text, visible_text
@@ -231,6 +231,18 @@ def test_shards_fit_their_limit_even_for_repeated_rows(spark):
     assert not any(b.startswith(a) for a, b in zip(labels, labels[1:], strict=False))
 
 
+@pytest.mark.parametrize("limit", [2000, 1 << 20])
+def test_shards_hold_whole_documents(spark, monkeypatch, limit):
+    monkeypatch.setattr(queries, "SHARD_BYTES", limit)
+    texts = sentences(21, 60) + ODD_TEXTS[:4]
+    folder = new_work_dir(spark, "documents")
+    table(spark, texts).write.parquet(f"{folder}/documents.parquet")
+    found = queries.document_shards(spark, folder)
+    assert {r.doc_id: r.text for r in spark.read.parquet(*found.inputFiles()).collect()} == dict(enumerate(texts))
+    shards = found.toPandas().groupby("shard")["n_bytes"].sum()
+    assert shards.max() <= limit and shards.sum() == sum(len((t or "").encode()) for t in texts)
+
+
 def test_archives_round_trip(spark):
     long = "<p>\r\n\r\nWARC/1.0 é" * 100
     pages = [(1, "http://a/", long), (2, "http://b/\r\nX: y", long), (3, None, None), (4, "http://c/", "short"), (5, "http://d/", "short"), (6, "u", long)]
