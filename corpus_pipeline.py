@@ -15,12 +15,12 @@ from riskframe.llm.decontamination import find_passages
 from riskframe.llm.jaccard_join import link_near_duplicates
 from riskframe.llm.packing import pack
 from riskframe.llm.quality_classifier import score_quality, train_quality
+from riskframe.llm.queries import DECISION_CHANCE
 from riskframe.llm.storage import sized, written
 from riskframe.llm.tokens import token_pieces
 from riskframe.llm.toxicity import score_toxicity, train_toxicity
 from riskframe.sources.tables import table_path
 
-REJECTED_TOXICITY = 0.5
 ACCEPTED_QUALITY = 0.3
 
 
@@ -38,9 +38,9 @@ def _unwrapped(kept: DataFrame, docs: DataFrame) -> DataFrame:
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the documents that are more likely clean than toxic."""
+    """Keep the documents that the toxicity query does not call toxic."""
     model = train_toxicity(docs, _table(spark, sf_dir, "labels"))
-    return _unwrapped(score_toxicity(_wrapped(docs), model).filter(F.col("score") < REJECTED_TOXICITY), docs)
+    return _unwrapped(score_toxicity(_wrapped(docs), model).filter(F.col("score") < DECISION_CHANCE), docs)
 
 
 def drop_poor(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

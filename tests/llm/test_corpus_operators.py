@@ -11,6 +11,7 @@ import zlib
 import numpy as np
 import pytest
 
+import corpus_pipeline
 from riskframe.llm import jaccard_join, partial_matching, queries
 from riskframe.llm.components import components
 from riskframe.llm.decontamination import find_passages
@@ -173,6 +174,15 @@ def test_classifiers_on_held_out_texts(spark):
         assert len(found) == 1000 + len(ODD_TEXTS) and all(0 <= s <= 1 for s in found.values())
 
 
+def test_the_pipeline_drops_what_the_query_calls_toxic(spark, monkeypatch):
+    folder = new_work_dir(spark, "labels")
+    spark.range(1).write.parquet(f"{folder}/labels.parquet")
+    monkeypatch.setattr(corpus_pipeline, "train_toxicity", lambda docs, labels: None)
+    monkeypatch.setattr(corpus_pipeline, "score_toxicity", lambda docs, model: docs.withColumn("score", docs["text"].cast("double")))
+    kept = corpus_pipeline.drop_toxic(spark, table(spark, ["0.1", "0.29", "0.3", "0.49", "0.9"]), folder)
+    assert sorted(r.text for r in kept.collect()) == ["0.1", "0.29"]
+
+
 def test_context_model_is_a_probability_and_learns(spark):
     training, held_out = sentences(17, 300), sentences(17, 330)[300:]
     model = partial_matching.train(table(spark, training))
