@@ -12,6 +12,7 @@ from riskframe.llm.decontamination import find_passages
 from riskframe.llm.html_text import extract_text
 from riskframe.llm.jaccard_join import link_near_duplicates
 from riskframe.llm.packing import pack
+from riskframe.llm.posting_lists import nearest_vectors
 from riskframe.llm.quality_classifier import score_quality, train_quality
 from riskframe.llm.quality_rules import judge, measure, thresholds
 from riskframe.llm.sharding import shard
@@ -129,3 +130,9 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Visible text of every page."""
     return extract_text(_table(spark, data_dir, "pages")).select("page_id", "url", "text")
+
+
+def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten nearest vectors of every hundredth one, among all others."""
+    embeddings = _table(spark, data_dir, "embeddings")
+    return nearest_vectors(embeddings, embeddings.filter(F.col("vec_id") % 100 == 0))
