@@ -17,6 +17,7 @@ from riskframe.llm.quality_classifier import score_quality, train_quality
 from riskframe.llm.quality_rules import judge, measure, thresholds
 from riskframe.llm.sharding import shard
 from riskframe.llm.storage import written
+from riskframe.llm.token_alignment import align_tokens
 from riskframe.llm.tokens import token_pieces
 from riskframe.llm.toxicity import score_toxicity, train_toxicity
 from riskframe.llm.warc import normalise_archives, read_records, write_archives
@@ -136,3 +137,9 @@ def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten nearest vectors of every hundredth one, among all others."""
     embeddings = _table(spark, data_dir, "embeddings")
     return nearest_vectors(embeddings, embeddings.filter(F.col("vec_id") % 100 == 0))
+
+
+def aligned_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the tokens of a byte-level and of a piece tokenizer align in every document."""
+    folder = os.environ["TOKENIZER_DIR"]
+    return align_tokens(_table(spark, data_dir, "documents"), os.path.join(folder, "byte_bpe_50k.tiktoken"), os.path.join(folder, "piece_bpe_32k.model"))
