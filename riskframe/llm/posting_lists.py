@@ -33,7 +33,7 @@ WANTED_RECALL = 0.97
 MEASURED_QUERIES = 200
 PART_ROWS = 20_000
 _LINKS = 24
-_OPENED = 1.1  # the walk goes on from centroids within this ratio at least
+_OPENED = 1.2  # the walk goes on from centroids within this ratio at least
 _PAIRS = 1 << 20
 
 
