@@ -137,31 +137,28 @@ def evaluation_table(
     """Confusion counts, the five threshold metrics, ROC AUC and average precision per group,
     rounded as reports show them.
 
-    Rows without a prediction count only for the ranking metrics, rows without a score only for
-    the others. ``dataset_size`` counts the rows with a prediction.
+    There is one record for each group with scored rows, and ``dataset_size`` counts these. Rows
+    without a prediction count only for the ranking metrics, rows without a score only for the
+    confusion counts; a group without any prediction has zeros there.
     """
     by = list(by or [])
     counts = confusion_counts(scored.where(F.col(prediction).isNotNull()), label, prediction, by)
-    metrics = counts.select(
+    ranking = ranking_metrics(scored.where(F.col(score).isNotNull()), label, score, by).withColumnRenamed("average_precision", "__ap")
+    if by:
+        joined = ranking.join(counts, by, "left")
+    else:
+        joined = ranking.withColumn("__k", F.lit(0)).join(counts.withColumn("__k", F.lit(0)), "__k", "left")
+    joined = joined.na.fill(0, ["tn", "fp", "fn", "tp", "n"])
+    return joined.select(
         *by,
+        (F.col("n_pos") + F.col("n_neg")).alias("dataset_size"),
         "tn",
         "fp",
         "fn",
         "tp",
-        (F.col("tn") + F.col("fp") + F.col("fn") + F.col("tp")).alias("dataset_size"),
         *[round_half_up(e, digits).alias(k) for k, e in metric_columns().items()],
-    )
-    ranking = ranking_metrics(scored.where(F.col(score).isNotNull()), label, score, by).select(
-        *by,
         round_half_up("auc", digits).alias("roc_auc"),
-        round_half_up("average_precision", digits).alias("average_precision"),
-    )
-    if by:
-        joined = metrics.join(ranking, by, "left")
-    else:
-        joined = metrics.withColumn("__k", F.lit(0)).join(ranking.withColumn("__k", F.lit(0)), "__k").drop("__k")
-    return joined.select(
-        *by, "dataset_size", "tn", "fp", "fn", "tp", *METRIC_NAMES, "roc_auc", "average_precision"
+        round_half_up("__ap", digits).alias("average_precision"),
     )
 
 

@@ -19,9 +19,10 @@ from riskframe.operators.alarms import metric_points_from_summary
 from riskframe.plans.preparation import prepared_customers
 from riskframe.plans.serving_log import log_rows
 from riskframe.session import new_work_dir
-from riskframe.sources.tables import write_json, write_parquet
+from riskframe.sources.history import add_to_history, read_history
 
 GROUP = ["day"]
+POINT_KEY = ["ts", "metric_name"]
 # Grid cells per feature for the approximate KS statistic.
 APPROX_KS_CELLS = 20_000
 
@@ -51,11 +52,14 @@ def drift_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def drift_alerts(spark: SparkSession, data_dir: str, alert_dir: str | None = None) -> DataFrame:
-    """Days whose drift summary raises an alert, with the alert message; appended to an alert table."""
-    alerts = D.drift_alerts(daily_summary(spark, data_dir), GROUP)
+    """Days whose drift summary raises an alert, with the alert message, from an alert table.
+
+    Each day's alert is added to the table once. An alert that was raised stays on record.
+    """
+    alerts = D.drift_alerts(daily_summary(spark, data_dir), GROUP).select("day", "drift_share", "message")
     target = os.path.join(alert_dir or new_work_dir(spark, "drift-alerts"), "alerts")
-    write_parquet(alerts, target, mode="append")
-    return spark.read.parquet(target).select("day", "drift_share", "message")
+    add_to_history(alerts, target, GROUP)
+    return read_history(spark, target, alerts.schema, GROUP)
 
 
 def drift_by_model_version(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -70,43 +74,33 @@ def drift_by_model_version(spark: SparkSession, data_dir: str) -> DataFrame:
 def daily_drift_job(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """The daily drift job over every UTC day of logs.
 
-    Aggregates the baseline once, summarises each day, appends one JSON summary per day,
-    appends a DriftShare metric point per day and alert rows for detected days. Returns the
-    summaries with the alert message (set only when detected).
+    Aggregates the baseline once and summarises each day. New and changed days are added to four
+    histories: JSON summaries, DriftShare metric points, alerts of detected days, and the daily
+    results, which are returned with the alert message (set only when detected).
     """
     target = out_dir or new_work_dir(spark, "daily-drift")
-    summary = daily_summary(spark, data_dir).cache()
+    summary = daily_summary(spark, data_dir).persist()
     message = F.when(
         F.col("dataset_drift_detected"),
         D.alert_message(F.col("share_exact"), F.col("drifted_columns"), F.col("total_columns")),
     )
-    result = summary.select(
-        "day", "drift_share", "drifted_columns", "total_columns", "dataset_drift_detected", message.alias("alert_message")
-    )
-    report = result.select(
-        day_start("day").alias("timestamp"),
-        "drift_share",
-        "drifted_columns",
-        "total_columns",
-        "dataset_drift_detected",
-    )
-    write_json(report, os.path.join(target, "summaries"), mode="append")
-    write_parquet(metric_points_from_summary(summary), os.path.join(target, "metric_points"), mode="append")
-    alerts = result.where(F.col("dataset_drift_detected")).select("day", "drift_share", F.col("alert_message").alias("message"))
-    write_parquet(alerts, os.path.join(target, "alerts"), mode="append")
-    write_parquet(result, os.path.join(target, "daily"))
+    figures = ["drift_share", "drifted_columns", "total_columns", "dataset_drift_detected"]
+    result = summary.select("day", *figures, message.alias("alert_message"))
+    add_to_history(result.select(day_start("day").alias("timestamp"), *figures), os.path.join(target, "summaries"), ["timestamp"], "json")
+    add_to_history(metric_points_from_summary(summary), os.path.join(target, "metric_points"), POINT_KEY)
+    alerts = result.where("dataset_drift_detected").select("day", "drift_share", F.col("alert_message").alias("message"))
+    add_to_history(alerts, os.path.join(target, "alerts"), GROUP)
+    add_to_history(result, os.path.join(target, "daily"), GROUP)
     summary.unpersist()
-    return spark.read.parquet(os.path.join(target, "daily"))
+    return read_history(spark, os.path.join(target, "daily"), result.schema, GROUP)
 
 
 def metric_points_from_summaries(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """One DriftShare metric point per day, appended to a metric table."""
+    """One DriftShare metric point per day, from a metric table to which new and changed days are added."""
     points = metric_points_from_summary(daily_summary(spark, data_dir))
     target = os.path.join(out_dir or new_work_dir(spark, "metric-points"), "points")
-    write_parquet(points, target, mode="append")
-    return spark.read.parquet(target).select(
-        "ts", "namespace", "metric_name", "dimension_name", "dimension_value", "value", "unit"
-    )
+    add_to_history(points, target, POINT_KEY)
+    return read_history(spark, target, points.schema, POINT_KEY)
 
 
 def _test_inputs(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:

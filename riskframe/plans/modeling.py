@@ -41,7 +41,8 @@ from riskframe.plans.preparation import fitted_state, raw_customers
 from riskframe.plans.requests import parse_vectors as parsed_uploads
 from riskframe.plans.requests import unpack_requests
 from riskframe.session import new_work_dir, shared_root
-from riskframe.sources.tables import write_csv, write_json
+from riskframe.sources.tables import write_csv, write_report
+from riskframe.sources.versions import current_version
 
 EXPERIMENT_NAME = "churn-default"
 MODEL_NAME = "churn-classifier"
@@ -365,7 +366,7 @@ def evaluate_saved_model(spark: SparkSession, data_dir: str, out_dir: str | None
     bundle = published_bundle(spark, data_dir)
     report = evaluate_bundle(bundle, raw_customers(spark, data_dir))
     target = os.path.join(out_dir or new_work_dir(spark, "evaluation"), "evaluation")
-    write_json(nested_report(report).coalesce(1), target)
+    write_report(nested_report(report), target)
     return report
 
 
@@ -397,13 +398,13 @@ def score_customer_upload(spark: SparkSession, data_dir: str, out_dir: str | Non
     upload = raw_customers(spark, data_dir)
     target = out_dir or new_work_dir(spark, "scored-upload")
     write_csv(score_upload(bundle, upload), os.path.join(target, "scored"))
-    scored = spark.read.option("header", True).csv(os.path.join(target, "scored"))
+    scored = spark.read.option("header", True).csv(current_version(spark, os.path.join(target, "scored")))
     totals = scored.agg(
         F.count(F.lit(1)).alias("n_scored"),
         F.count_if(F.col("predicted_churn").cast("int") == 1).alias("predicted_churners"),
         mean_half_up(F.col("churn_probability").cast("double"), 4).alias("mean_probability"),
     )
-    totals.write.json(os.path.join(target, "totals"))
+    write_report(totals, os.path.join(target, "totals"))
     return scored.select(
         ID_COLUMN,
         F.col("predicted_churn").cast("int").alias("predicted_churn"),

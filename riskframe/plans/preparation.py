@@ -26,6 +26,7 @@ from riskframe.operators.prepare import (
 )
 from riskframe.session import new_work_dir
 from riskframe.sources.tables import read_raw_customers, table_path, write_parquet
+from riskframe.sources.versions import new_version
 
 PREVIEW_ROWS = 8
 # Rank accuracy of the approximate median: rank error at most n / APPROX_ACCURACY.
@@ -105,21 +106,22 @@ def fitted_state(spark: SparkSession, data_dir: str) -> PreparationState:
 
 
 def write_prepared(spark: SparkSession, prepared: DataFrame, state: PreparationState, out_dir: str) -> DataFrame:
-    """Write the prepared table and its fitted state, replacing earlier output; read it back."""
-    write_parquet(prepared, os.path.join(out_dir, "prepared"))
-    codes_df, medians_df = state_frames(spark, state)
-    write_parquet(codes_df.coalesce(1), os.path.join(out_dir, "category_codes"))
-    write_parquet(medians_df.coalesce(1), os.path.join(out_dir, "medians"))
-    written = spark.read.parquet(os.path.join(out_dir, "prepared"))
-    profile(written).coalesce(1).write.json(os.path.join(out_dir, "profile"))
+    """Write the prepared table with its fitted state and profile, replacing earlier output; read it back."""
+    with new_version(spark, out_dir) as folder:
+        write_parquet(prepared, os.path.join(folder, "prepared"))
+        codes_df, medians_df = state_frames(spark, state)
+        write_parquet(codes_df.coalesce(1), os.path.join(folder, "category_codes"))
+        write_parquet(medians_df.coalesce(1), os.path.join(folder, "medians"))
+        written = spark.read.parquet(os.path.join(folder, "prepared"))
+        profile(written).coalesce(1).write.json(os.path.join(folder, "profile"))
     return written
 
 
-def prepare_training_table(spark: SparkSession, data_dir: str) -> DataFrame:
+def prepare_training_table(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Raw export to the all-numeric training table, written with its fitted state."""
     raw = raw_customers(spark, data_dir)
     state = fitted_state(spark, data_dir)
-    return write_prepared(spark, prepare_table(raw, state), state, new_work_dir(spark, "prepared"))
+    return write_prepared(spark, prepare_table(raw, state), state, out_dir or new_work_dir(spark, "prepared"))
 
 
 def prepared_customers(spark: SparkSession, data_dir: str) -> DataFrame:

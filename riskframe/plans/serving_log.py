@@ -27,7 +27,7 @@ from riskframe.operators.evaluate import (
 from riskframe.operators.prepare import positional_features
 from riskframe.operators.score import attach_playbook, latest_per_key, score_totals
 from riskframe.session import new_work_dir
-from riskframe.sources.tables import log_rows_of_day, read_table, write_json, write_parquet
+from riskframe.sources.tables import log_rows_of_day, read_table, write_report, write_parquet
 
 LATE_AFTER_SECONDS = 3600
 DEFAULT_LOG_DAY = "2026-01-15"
@@ -99,7 +99,7 @@ def evaluation_report(spark: SparkSession, data_dir: str, out_dir: str | None =
     """One rounded evaluation record per model version, also written as nested JSON."""
     report = evaluation_report_table(spark, data_dir)
     target = out_dir or new_work_dir(spark, "evaluation-report")
-    write_json(nested_report(report, ["model_version"]).coalesce(1), os.path.join(target, "report"))
+    write_report(nested_report(report, ["model_version"]), os.path.join(target, "report"))
     return report
 
 

@@ -1,10 +1,10 @@
 WITH d AS (SELECT DISTINCT ON (log_id) * FROM prediction_logs),
 e AS (SELECT model_version, churn_probability AS s, predicted_churn AS p, CASE WHEN outcome = 'Yes' THEN 1 ELSE 0 END AS y
       FROM d WHERE outcome IS NOT NULL),
-c AS (SELECT model_version, count(*) AS dataset_size,
+c AS (SELECT model_version, count(s) AS dataset_size,
        count(*) FILTER (WHERE y = 0 AND p = 0) AS tn, count(*) FILTER (WHERE y = 0 AND p = 1) AS fp,
        count(*) FILTER (WHERE y = 1 AND p = 0) AS fn, count(*) FILTER (WHERE y = 1 AND p = 1) AS tp
-      FROM e WHERE p IS NOT NULL GROUP BY model_version),
+      FROM e GROUP BY model_version HAVING count(s) > 0),
 g AS (SELECT model_version, s, sum(y) AS pos, sum(1 - y) AS neg FROM e WHERE s IS NOT NULL GROUP BY model_version, s),
 r AS (SELECT *, sum(pos) OVER w AS cum_pos, sum(neg) OVER w AS cum_neg
       FROM g WINDOW w AS (PARTITION BY model_version ORDER BY s DESC ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)),

@@ -19,6 +19,7 @@ from riskframe.contract import (
     RAW_CUSTOMER_SCHEMA,
     TABLE_SCHEMAS,
 )
+from riskframe.sources.versions import current_version, new_version
 
 # Text that a CSV reader should treat as a missing cell.
 MISSING_TOKENS = ["", "NA", "N/A", "NaN", "nan", "None", "null", "NULL"]
@@ -72,13 +73,14 @@ def read_customer_csv(spark: SparkSession, path: str) -> DataFrame:
         .option("nullValue", "")
         .option("mode", "PERMISSIVE")
         .schema(RAW_CUSTOMER_SCHEMA)
-        .csv(path)
+        .csv(current_version(spark, path))
     )
 
 
 def read_labeled(spark: SparkSession, path: str, label: str) -> tuple[DataFrame, list[str]]:
     """A processed table written as headered CSV parts: the rows and the feature columns (every
     column except the label). All CSV parts of the folder are read; a folder without one fails."""
+    path = current_version(spark, path)
     jvm = spark.sparkContext._jvm
     folder = jvm.org.apache.hadoop.fs.Path(path)
     fs = folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
@@ -91,16 +93,15 @@ def read_labeled(spark: SparkSession, path: str, label: str) -> tuple[DataFrame,
     return df, [c for c in df.columns if c != label]
 
 
-def write_csv(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
-    """Write rows with a header. Jobs write each run's output to a new folder, so the default
-    refuses to touch an existing path."""
-    (
-        df.write.mode(mode)
-        .option("header", True)
-        .option("ignoreLeadingWhiteSpace", False)
-        .option("ignoreTrailingWhiteSpace", False)
-        .csv(path)
-    )
+def write_csv(df: DataFrame, path: str) -> None:
+    """Write rows with a header as the current output at `path`, in place of earlier output."""
+    with new_version(df.sparkSession, path) as folder:
+        (
+            df.write.option("header", True)
+            .option("ignoreLeadingWhiteSpace", False)
+            .option("ignoreTrailingWhiteSpace", False)
+            .csv(folder)
+        )
 
 
 def write_parquet(df: DataFrame, path: str, partition_by: list[str] | None = None, mode: str = "errorifexists") -> None:
@@ -110,9 +111,10 @@ def write_parquet(df: DataFrame, path: str, partition_by: list[str] | None = Non
     writer.parquet(path)
 
 
-def write_json(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
-    """Write records as JSON lines; 'append' adds to a history."""
-    df.write.mode(mode).json(path)
+def write_report(df: DataFrame, path: str) -> None:
+    """Write a report as JSON lines in one file, in place of the earlier report at `path`."""
+    with new_version(df.sparkSession, path) as folder:
+        df.coalesce(1).write.json(folder)
 
 
 def read_log_partition(spark: SparkSession, root: str, day: str) -> DataFrame:

@@ -5,6 +5,7 @@ import os
 from pyspark.sql import functions as F
 
 from riskframe.plans import drift_monitoring, preparation, serving_log
+from riskframe.sources.versions import current_version
 from support import data_dir
 
 
@@ -40,3 +41,23 @@ def test_prepared_table_is_written_with_state_and_profile(spark):
     assert profile["n_columns"] == 21
     codes = spark.read.parquet(os.path.join(root, "category_codes"))
     assert codes.select("column_name").distinct().count() == 15
+
+
+def test_drift_jobs_run_twice_on_one_folder_repeat_nothing(spark, tmp_path):
+    source, out = data_dir("sf0.001"), str(tmp_path / "out")
+    jobs = [drift_monitoring.daily_drift_job, drift_monitoring.drift_alerts, drift_monitoring.metric_points_from_summaries]
+    for number, job in enumerate(jobs):
+        folder = f"{out}{number}"
+        first = sorted(map(tuple, job(spark, source, folder).collect()))
+        again = job(spark, source, folder)
+        assert sorted(map(tuple, again.collect())) == first
+        assert len(first) == len({row[0] for row in first})
+    for name, kind in (("summaries", "json"), ("metric_points", "parquet"), ("daily", "parquet")):
+        assert spark.read.format(kind).load(f"{out}0/{name}").count() == spark.read.parquet(f"{out}0/daily").count()
+
+
+def test_prepared_table_replaces_the_earlier_one(spark, tmp_path):
+    out = str(tmp_path / "prepared")
+    for _ in range(2):
+        prepared = preparation.prepare_training_table(spark, data_dir("sf0.001"), out)
+    assert current_version(spark, out) in prepared.inputFiles()[0]

@@ -13,7 +13,7 @@ from riskframe.functions.ordered import running_totals
 from riskframe.functions.stats import chi_square_sf_values, kolmogorov_p_value
 from riskframe.operators import drift as D
 from riskframe.operators.alarms import AlarmRule, rule_states, with_transitions
-from riskframe.operators.evaluate import classification_report, confusion_counts, metric_columns, ranking_metrics
+from riskframe.operators.evaluate import classification_report, confusion_counts, evaluation_table, metric_columns, ranking_metrics
 from riskframe.operators.prepare import category_codes, exact_median
 from riskframe.operators.requests import parse_vectors, unpack_events
 from riskframe.operators.runs import number_versions
@@ -426,3 +426,10 @@ def test_long_and_odd_json_vectors_are_told_apart(spark):
     assert got.pop(1) == ("ok", 2)
     assert {status for status, _ in got.values()} == {"invalid"}
 
+
+
+def test_evaluation_counts_scored_rows_of_every_group(spark):
+    rows = [(1, 0.9, 1, 1), (1, 0.2, 0, None), (1, None, 0, 0), (2, 0.4, 1, None), (3, None, 1, 1)]
+    report = evaluation_table(spark.createDataFrame(rows, "v int, p double, y int, c int"), "y", "c", "p", ["v"])
+    found = {r["v"]: (r["dataset_size"], r["tn"], r["fp"], r["fn"], r["tp"], r["accuracy"]) for r in report.collect()}
+    assert found == {1: (2, 1, 0, 0, 1, 1.0), 2: (1, 0, 0, 0, 0, 0.0)}

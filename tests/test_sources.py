@@ -10,7 +10,9 @@ from riskframe.contract import RAW_CUSTOMER_SCHEMA
 from riskframe.operators.evaluate import evaluation_table, nested_report
 from riskframe.operators.prepare import drop_columns
 from riskframe.plans.preparation import raw_customers
-from riskframe.sources.tables import read_customer_csv, read_labeled, read_log_partition, read_raw_customers, write_csv, write_json
+from riskframe.sources.history import add_to_history, read_history
+from riskframe.sources.tables import read_customer_csv, read_labeled, read_log_partition, read_raw_customers, write_csv, write_report
+from riskframe.sources.versions import current_version, new_version
 from support import data_dir
 
 
@@ -56,7 +58,8 @@ def test_nested_report_json(spark, tmp_path):
     scored = spark.createDataFrame([(0.1, 0, 0), (0.4, 0, 0), (0.35, 1, 0), (0.8, 1, 1)], "p double, y int, c int")
     report = evaluation_table(scored, "y", "c", "p")
     path = str(tmp_path / "report")
-    write_json(nested_report(report).coalesce(1), path)
+    write_report(nested_report(report), path)
+    path = current_version(spark, path)
     text = [open(os.path.join(path, f)).read() for f in os.listdir(path) if f.endswith(".json")][0]
     record = json.loads(text.splitlines()[0])
     assert record["dataset_size"] == 4
@@ -71,3 +74,25 @@ def test_day_partition_read_prunes_and_tolerates_missing_days(spark, tmp_path):
     day = read_log_partition(spark, path, "2026-01-15")
     assert day.count() == logs.where(F.to_date("logged_at") == "2026-01-15").count()
     assert read_log_partition(spark, path, "2026-02-14").count() == 0
+
+
+def test_new_output_replaces_earlier_output_only_when_complete(spark, tmp_path):
+    path = str(tmp_path / "rows")
+    for rows in ([(1,), (2,)], [(3,)]):
+        write_csv(spark.createDataFrame(rows, "a int"), path)
+    with pytest.raises(RuntimeError), new_version(spark, path) as folder:
+        spark.createDataFrame([(4,)], "a int").write.csv(folder)
+        raise RuntimeError("the job fails before its end")
+    assert [r["a"] for r in spark.read.option("header", True).csv(current_version(spark, path)).collect()] == ["3"]
+    assert current_version(spark, str(tmp_path)) == str(tmp_path)
+
+
+@pytest.mark.parametrize("kind", ["parquet", "json"])
+def test_history_takes_new_and_changed_rows_once(spark, tmp_path, kind):
+    path, schema = str(tmp_path / "history"), "day int, name string, value double"
+    rows = [(1, "a", 0.5), (1, None, None), (2, "a", 1.0)]
+    for changed in (rows, rows, [(1, "a", 0.5), (1, None, 3.0)], [(3, "b", None)], []):
+        add_to_history(spark.createDataFrame(changed, schema), path, ["day", "name"], kind)
+    current = read_history(spark, path, spark.createDataFrame([], schema).schema, ["day", "name"], kind)
+    assert {tuple(r) for r in current.collect()} == {(1, "a", 0.5), (1, None, 3.0), (2, "a", 1.0), (3, "b", None)}
+    assert spark.read.format(kind).load(path).count() == 5
