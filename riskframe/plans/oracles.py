@@ -6,14 +6,16 @@ what the job of the same name returns. They serve as independent checks of the S
 
 from __future__ import annotations
 
+import re
 from pathlib import Path
 
 _SQL_DIR = Path(__file__).with_name("sql")
 
 
 def sql_text(name: str) -> str:
-    """The reference SQL stored as ``sql/<name>.sql``."""
-    return (_SQL_DIR / f"{name}.sql").read_text()
+    """The reference SQL stored as ``sql/<name>.sql``; ``{other}`` in it is the SQL of another job."""
+    text = (_SQL_DIR / f"{name}.sql").read_text()
+    return re.sub(r"\{(\w+)\}", lambda other: f"({sql_text(other[1])})", text)
 
 
 def available() -> list[str]:
