@@ -95,9 +95,10 @@ def rule_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write all documents in shards of at most 32 MB of text, one folder each, and report where each one is."""
     size = F.coalesce(F.octet_length("text"), F.lit(0)).cast("long")
-    dealt = shard(_table(spark, data_dir, "documents").withColumn("n_bytes", size), "n_bytes", SHARD_BYTES)
+    place = [F.col("_metadata.file_path"), F.col("_metadata.row_index")]
+    dealt = shard(_table(spark, data_dir, "documents").withColumn("n_bytes", size), "n_bytes", SHARD_BYTES, place)
     path = f"{new_work_dir(spark, 'document-shards')}/table"
-    dealt.repartition("shard").write.partitionBy("shard").parquet(path)
+    dealt.write.partitionBy("shard").parquet(path)
     # A single shard has an empty name, which folders of partitions give back as null.
     return spark.read.schema(dealt.schema).parquet(path).select("doc_id", "n_bytes", F.coalesce("shard", F.lit("")).alias("shard"))
 
