@@ -29,7 +29,8 @@ _UPPER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 _FOLD = bytes(c if chr(c).isalnum() or c > 127 else 32 for c in bytes(range(256)).lower())
 
 Shingle = tuple[bytes, ...]
-Index = dict[bytes, list[tuple[Shingle, int, list[bytes], list[str]]]]
+#: By the first and then the second word of the rarest shingle (None: the window is one word).
+Index = dict[bytes, dict[bytes | None, list[tuple[int, list[bytes], list[str]]]]]
 
 
 def words_of(text: Column) -> Column:
@@ -73,14 +74,15 @@ def _count_shingles(documents: DataFrame, wanted: set[Shingle]) -> dict[Shingle,
 
 
 def _index(windows: list[Row], counts: dict[Shingle, int]) -> Index:
-    """Windows by the first word of their rarest shingle, with the shingle's place in the window."""
-    index = defaultdict(list)
+    """Windows by both words of their rarest shingle, with the shingle's place in the window."""
+    index: Index = defaultdict(lambda: defaultdict(list))
     for row in windows:
         words = [w.encode() for w in row.window]
         shingles = _shingles(words)
         place = min(range(len(shingles)), key=lambda i: (counts.get(shingles[i], 0), i))
-        index[shingles[place][0]].append((shingles[place], place, words, row["items"]))
-    return dict(index)
+        first, second = (*shingles[place], None)[:2]
+        index[first][second].append((place, words, row["items"]))
+    return {first: dict(seconds) for first, seconds in index.items()}
 
 
 def find_passages(
@@ -122,11 +124,10 @@ def _search(index: Index, names: list[str]) -> Callable[[Iterator[pa.RecordBatch
                 words = (text.as_py() or "").encode().translate(_FOLD).split()
                 spans, items = [(s["first"], s["last"]) for s in spans or []], set(items or [])
                 for at in [i for i, word in enumerate(words) if word in index]:
-                    for shingle, place, window, owners in index[words[at]]:
+                    seconds = index[words[at]]
+                    for place, window, owners in (*seconds.get(None, ()), *seconds.get(words[at + 1] if at + 1 < len(words) else None, ())):
                         first, last = at - place, at - place + len(window)
-                        if first < 0 or last > len(words) or (len(shingle) == 2 and words[at + 1] != shingle[1]):
-                            continue
-                        if words[first:last] == window:
+                        if first >= 0 and words[first:last] == window:
                             spans.append((first, last))
                             items.update(owners)
                 joined: list[list[int]] = []
