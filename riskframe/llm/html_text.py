@@ -8,7 +8,8 @@ items with their marks, and table cells in aligned columns.
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
+from collections import defaultdict
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, field
 from html.parser import HTMLParser
 
@@ -34,13 +35,19 @@ IMPLIED_ENDS = {
 HEAD_CONTENT = {"base", "basefont", "bgsound", "link", "meta", "noframes", "noscript", "script", "style", "template", "title"}
 #: Elements that "/>" ends; HTML's own elements stay open.
 FOREIGN = {"svg", "math"}
-_INVISIBLE = re.compile(r"(?:^|;)\s*(?:display\s*:\s*none|visibility\s*:\s*(?:hidden|collapse))", re.IGNORECASE)
+#: Cells longer than this are not padded, and make no other cell of their column wider.
+LONGEST_PADDED = 60
+_NO_DISPLAY = re.compile(r"(?:^|;)\s*display\s*:\s*none", re.IGNORECASE)
+_VISIBILITY = re.compile(r"(?:^|;)\s*visibility\s*:\s*(visible|hidden|collapse)", re.IGNORECASE)
 
 
 @dataclass
 class Element:
+    """`hidden` holds for all that is inside; `visible` until an element inside says otherwise (None: nothing said)."""
+
     tag: str
     hidden: bool = False
+    visible: bool | None = None
     start: int = 1
     children: list[Element | str] = field(default_factory=list)
 
@@ -52,18 +59,30 @@ class TreeBuilder(HTMLParser):
         super().__init__(convert_charrefs=True)
         self.root = Element("html")
         self._path = [self.root]
+        self._places: dict[str, list[int]] = defaultdict(list)  # depths of the open elements of each tag
+
+    def _innermost(self, tags: Iterable[str]) -> int:
+        """Depth of the innermost open element with one of these tags, or 0."""
+        return max((self._places[tag][-1] for tag in tags if self._places[tag]), default=0)
+
+    def _open(self, element: Element) -> None:
+        self._path[-1].children.append(element)
+        if element.tag not in VOID:
+            self._places[element.tag].append(len(self._path))
+            self._path.append(element)
+
+    def _close_from(self, depth: int) -> None:
+        while len(self._path) > depth:
+            self._places[self._path.pop().tag].pop()
 
     def _close(self, tags: set[str], within: set[str]) -> None:
-        for depth in range(len(self._path) - 1, 0, -1):
-            if self._path[depth].tag in tags:
-                del self._path[depth:]
-                return
-            if self._path[depth].tag in within:
-                return
+        depth = self._innermost(tags)
+        if depth and depth > self._innermost(within):
+            self._close_from(depth)
 
     def _leave_head(self) -> None:
         if self._path[-1].tag == "head":
-            self._path.pop()
+            self._close_from(len(self._path) - 1)
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag not in HEAD_CONTENT:
@@ -73,17 +92,19 @@ class TreeBuilder(HTMLParser):
         elif tag in BLOCKS:
             self._close({"p"}, BLOCKS - {"p"})
         values = dict(attrs)
-        hidden = tag in HIDDEN or "hidden" in values or bool(_INVISIBLE.search(values.get("style") or ""))
+        if tag in {"td", "th"} and self._innermost({"table"}) > self._innermost({"tr"}):
+            self._open(Element("tr"))
+        style = values.get("style") or ""
+        hidden = tag in HIDDEN or "hidden" in values or bool(_NO_DISPLAY.search(style))
+        said = _VISIBILITY.search(style)
         start = values.get("start") or ""
-        element = Element(tag, hidden, int(start) if re.fullmatch(r"-?[0-9]{1,9}", start) else 1)
-        self._path[-1].children.append(element)
-        if tag not in VOID:
-            self._path.append(element)
+        first = int(start) if re.fullmatch(r"-?[0-9]{1,9}", start) else 1
+        self._open(Element(tag, hidden, said and said[1].lower() == "visible", first))
 
     def handle_startendtag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         self.handle_starttag(tag, attrs)
         if tag in FOREIGN:
-            self._path.pop()
+            self._close_from(len(self._path) - 1)
 
     def handle_endtag(self, tag: str) -> None:
         self._close({tag}, {"table"} if tag not in {"table", "html", "body"} else set())
@@ -124,8 +145,8 @@ class Page:
 
 
 def _table_lines(rows: list[list[str]]) -> list[str]:
-    """Cells of one line each, in columns as wide as their widest cell."""
-    widths = [max(len(row[i]) for row in rows if i < len(row)) for i in range(max(map(len, rows), default=0))]
+    """Cells of one line each, in columns as wide as their widest cell of at most LONGEST_PADDED."""
+    widths = [max((len(row[i]) for row in rows if i < len(row) and len(row[i]) <= LONGEST_PADDED), default=0) for i in range(max(map(len, rows), default=0))]
     return ["  ".join(cell.ljust(width) for cell, width in zip(row, widths, strict=False)).rstrip() for row in rows if any(row)]
 
 
@@ -138,7 +159,8 @@ def render(root: Element) -> str:
         element, children, out, state = stack[-1]
         child = next(children, None)
         if isinstance(child, str):
-            out.text(child)
+            if state.get("visible", True):
+                out.text(child)
             continue
         if child is None:
             stack.pop()
@@ -149,7 +171,9 @@ def render(root: Element) -> str:
         if child.tag == "br":
             out.end_line("pre" in state)
             continue
-        own = {k: v for k, v in state.items() if k in {"table", "pre"}}
+        own = {k: v for k, v in state.items() if k in {"table", "pre", "visible"}}
+        if child.visible is not None:
+            own["visible"] = child.visible
         target = out
         if child.tag in BLOCKS:
             out.end_line("pre" in state)
@@ -167,7 +191,7 @@ def render(root: Element) -> str:
         elif child.tag == "tr" and "table" in state:
             state["table"].append([])
         elif child.tag in {"td", "th"} and state.get("table"):
-            own, target = {"cell": state["table"][-1]}, Page()
+            own, target = {"cell": state["table"][-1], "visible": own.get("visible", True)}, Page()
         elif child.tag == "pre":
             own["pre"] = True
         stack.append((child, iter(child.children), target, own))
