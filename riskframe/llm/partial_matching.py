@@ -30,6 +30,7 @@ ORDER = 5
 MOST_NODES = 4_000_000
 BUCKET_KEYS = 200_000
 NEAR = 3  # context lengths below this have few enough nodes to be looked up everywhere
+SCORED_BYTES = 1 << 19  # scored at once; each takes about 100 bytes meanwhile
 _END = 255  # no byte of UTF-8
 
 
@@ -112,6 +113,13 @@ def build_levels(keys: np.ndarray, counts: np.ndarray, lower: Sequence[Level] =
     return levels
 
 
+def shortened(levels: list[Level]) -> list[Level]:
+    """The same levels with logarithms of seven digits, in half the memory."""
+    return [Level(level.keys, level.log_count.astype(np.float32), level.contexts, *(
+        x.astype(np.float32) for x in (level.plain, level.escape, level.after, level.escape_after)
+    )) for level in levels]
+
+
 def train(documents: DataFrame) -> tuple[np.ndarray, np.ndarray] | DataFrame:
     """Keys of the trie's longest contexts and their counts over all `documents` (text).
 
@@ -214,13 +222,14 @@ def score(documents: DataFrame, model: tuple[np.ndarray, np.ndarray] | DataFrame
     kept = documents.drop(column)
     if isinstance(model, DataFrame):
         return _score_by_table(kept, model, column)
-    shared = documents.sparkSession.sparkContext.broadcast(model)  # at most MOST_NODES keys
+    # At most MOST_NODES keys. Built once, as building takes several times the memory of the result.
+    shared = documents.sparkSession.sparkContext.broadcast(shortened(build_levels(*model)) if len(model[0]) else [])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        levels = build_levels(*shared.value) if len(shared.value[0]) else []
+        levels = shared.value
         for batch in batches:
             scores = [np.zeros(0)]
-            for _, data, offsets in text_chunks(batch.column("text")):
+            for _, data, offsets in text_chunks(batch.column("text"), SCORED_BYTES):
                 keys, rows = context_keys(data, offsets)
                 chances = log_probabilities(keys, levels) if levels else np.full(len(keys), -np.log10(256))
                 scores.append(np.bincount(rows, chances, len(offsets) - 1))

@@ -20,7 +20,7 @@ from pyspark.sql import types as T
 from riskframe.llm.text_arrays import SpanHasher, text_chunks
 
 END_ID = 2
-KNOWN_IDS = 20_000_000
+KNOWN_IDS = 5_000_000
 
 #: How the tokenizer separates a text before it merges bytes.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -109,9 +109,6 @@ class IdEncoder:
         return ids, sums[np.searchsorted(start, offsets)]
 
 
-_encoders: dict[str, IdEncoder] = {}
-
-
 def token_pieces(documents: DataFrame, ranks_path: str, capacity: int = 1024, key: str = "doc_id") -> DataFrame:
     """Cut each document's ids into pieces of at most `capacity`.
 
@@ -122,13 +119,12 @@ def token_pieces(documents: DataFrame, ranks_path: str, capacity: int = 1024, ke
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        if ranks_path not in _encoders:
-            _encoders[ranks_path] = IdEncoder(ranks_path)
+        encoder = IdEncoder(ranks_path)
         closing = np.array([END_ID], "<u4").tobytes()
         for batch in batches:
             rows, pieces = [], []
             for at, data, offsets in text_chunks(batch.column("text")):
-                ids, firsts = _encoders[ranks_path].encode(data, offsets)
+                ids, firsts = encoder.encode(data, offsets)
                 whole = memoryview(ids.astype("<u4").tobytes())
                 for row, (first, last) in enumerate(zip(firsts[:-1].tolist(), firsts[1:].tolist(), strict=True), at):
                     total = last - first + 1
