@@ -51,9 +51,11 @@ def _values(counts: np.ndarray, totals: np.ndarray, shares: bool) -> np.ndarray:
     return np.sqrt(counts / np.maximum(totals, 1)) if shares else np.ones(len(counts))
 
 
-def estimate_prior(labelled: DataFrame, label: str) -> float:
-    """Share of positives among labelled rows, kept inside (0, 1)."""
+def estimate_prior(labelled: DataFrame, label: str, unknown: float = 0.5) -> float:
+    """Share of positives among labelled rows, kept inside (0, 1); `unknown` if no row is labelled."""
     ones, rows = labelled.agg(F.count_if(F.col(label) == 1), F.count(label)).first()
+    if not rows:
+        return unknown
     return min(max((ones + 1) / (rows + 2), 0.001), 0.999)
 
 

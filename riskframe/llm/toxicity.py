@@ -30,8 +30,11 @@ def toxic_features(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, n
 
 
 def train_toxicity(documents: DataFrame, labels: DataFrame, **bounds: int) -> pu.TextModel:
-    """Fit on `labels.toxic` = 1 and unlabelled `documents`; see `positive_unlabelled.train`."""
-    prior = pu.estimate_prior(labels, "toxic")
+    """Fit on `labels.toxic` = 1 and unlabelled `documents`; see `positive_unlabelled.train`.
+
+    Without any label, no text is scored as toxic.
+    """
+    prior = pu.estimate_prior(labels, "toxic", unknown=0.001)
     return pu.train(documents, labels, "toxic", toxic_features, shares=False, prior=prior, **bounds)
 
 

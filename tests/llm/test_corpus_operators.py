@@ -10,6 +10,7 @@ import zlib
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 from riskframe.llm import jaccard_join, partial_matching, queries
@@ -287,3 +288,42 @@ def test_visible_text(spark):
 )
 def test_text_after_an_open_head_or_a_closed_image_is_visible(page, text):
     assert visible_text(page) == text
+
+
+def test_one_long_cell_does_not_widen_its_column():
+    long = "word " * 2_000
+    page = "<table>" + "<tr><td>a<td>b</tr>" * 1_000 + f"<tr><td>{long}<td>end</tr></table>"
+    text = visible_text(page)
+    assert text.splitlines()[0] == "a  b" and long.strip() in text and len(text) < 2 * len(page)
+
+
+def test_end_tags_without_start_take_constant_time():
+    assert visible_text("<i><table><td>" + "<b>" * 60_000 + "</i>" * 60_000 + "x</table>") == "x"
+
+
+def test_visible_part_of_an_invisible_element():
+    page = "<div style='visibility:hidden'>no<p style='visibility: visible'>yes <b>too</b></p><table><td>no</table></div><p style='display:none'><b style='visibility:visible'>no</b>"
+    assert visible_text(page) == "yes too"
+
+
+def test_cells_without_a_row_stand_in_one():
+    assert visible_text("<table><td>a<td>b<tr><td>c<td>d</table>") == "a  b\nc  d"
+    assert visible_text("<table><tbody><th>a<td><table><td>in<td>ner</table></tbody></table>") == "a  in  ner"
+
+
+def test_without_labels_nothing_is_toxic(spark):
+    docs = table(spark, ODD_TEXTS)
+    model = train_toxicity(docs, spark.createDataFrame([], "doc_id long, toxic int"))
+    assert score_toxicity(docs, model).filter("score >= 0.3").isEmpty()
+
+
+def test_rows_known_by_their_place_are_dealt_once(spark):
+    path = f"{new_work_dir(spark, 'rows')}/table"
+    spark.createDataFrame([(i % 7, "x" * (i % 50)) for i in range(900)], "n long, text string").repartition(3).write.parquet(path)
+    rows = spark.read.parquet(path).withColumn("size", F.length("text"))
+    dealt = shard(rows, "size", 300, [F.col("_metadata.file_path"), F.col("_metadata.row_index")])
+    assert sorted(dealt.drop("shard").collect()) == sorted(rows.collect())
+    found = dealt.groupBy("shard").agg(F.sum("size").alias("size")).collect()
+    assert max(r["size"] for r in found) <= 300 and len(found) > 20
+    names = sorted(r["shard"] for r in found)
+    assert not any(b.startswith(a) for a, b in zip(names, names[1:], strict=False))  # no shard lies in another
