@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from riskframe.llm.text_arrays import text_chunks
+from riskframe.llm.text_arrays import give_back_memory, text_chunks
 
 BUCKETS = 1 << 20
 GROUPS = 4
@@ -120,10 +120,11 @@ def _fit_group(shares: bool, prior: float, width: int) -> Callable[[pd.DataFrame
     def run(group: pd.DataFrame) -> pd.DataFrame:
         positive = group["positive"].to_numpy(bool)
         sizes = group["features"].map(len).to_numpy()
-        rows = np.repeat(np.arange(len(group)), sizes)
-        features = np.concatenate([np.zeros(0, np.int32), *group["features"]]).astype(np.int64)
-        counts = np.concatenate([np.zeros(0, np.int32), *group["counts"]])
-        values = _values(counts, np.repeat(group["total"].to_numpy(), sizes), shares)
+        # Millions of features: short numbers, and nothing is kept that was only needed for the values.
+        rows = np.repeat(np.arange(len(group), dtype=np.int32), sizes)
+        features = np.concatenate([np.zeros(0, np.int32), *group.pop("features")])
+        values = _values(np.concatenate([np.zeros(0, np.int32), *group.pop("counts")]), np.repeat(group["total"].to_numpy(), sizes), shares)
+        give_back_memory()
         n_positive, n_unlabelled = max(positive.sum(), 1), max((~positive).sum(), 1)
         # Keep the features that differ most surely between the two kinds of text.
         among = np.bincount(features, values * positive[rows], BUCKETS) / n_positive
