@@ -37,12 +37,13 @@ from riskframe.operators.train import (
     score_vectors,
     training_frame,
 )
+from riskframe.operators.uploads import uploaded_customers
 from riskframe.plans.preparation import fitted_state, raw_customers
 from riskframe.plans.requests import parse_vectors as parsed_uploads
 from riskframe.plans.requests import unpack_requests
 from riskframe.session import new_work_dir, shared_root
-from riskframe.sources.tables import write_csv, write_report
-from riskframe.sources.versions import current_version
+from riskframe.sources.tables import read_table, write_csv, write_parquet, write_report
+from riskframe.sources.versions import current_version, new_version
 
 EXPERIMENT_NAME = "churn-default"
 MODEL_NAME = "churn-classifier"
@@ -413,6 +414,47 @@ def score_customer_upload(spark: SparkSession, data_dir: str, out_dir: str | Non
     )
 
 
+def score_uploaded_records(bundle: Bundle, records: DataFrame) -> DataFrame:
+    """Score the usable records of uploaded files; a feature that a file lacks is 0. Others get no result."""
+    keys = ["upload_id", "line_no", ID_COLUMN, "absent"]
+    matrix = upload_matrix(records.where("usable"), bundle.preparation, carry={f"__{k}": k for k in keys})
+    present = [F.when(F.array_contains("__absent", c), 0.0).otherwise(F.col(c)).alias(c) for c in FEATURES]
+    scored = score_features(bundle, matrix.select(*[f"__{k}" for k in keys[:3]], *present), [f"__{k}" for k in keys[:3]])
+    done = scored.select(
+        F.col("__upload_id").alias("upload_id"), F.col("__line_no").alias("line_no"), F.col(f"__{ID_COLUMN}").alias("customer_id"),
+        F.lit(True).alias("scored"), "predicted_churn", "churn_probability", risk_tier("churn_probability").alias("risk_tier"),
+    )
+    left = records.where("not usable").select("upload_id", "line_no", F.lit(False).alias("scored"))
+    return done.unionByName(left, allowMissingColumns=True)
+
+
+def score_csv_uploads(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Customers of uploaded CSV files scored with the published bundle, one row for each record.
+
+    Each file is written again with its original columns and the three results, and the rows
+    scored, predicted churners and mean probability are reported for each upload.
+    """
+    records = uploaded_customers(read_table(spark, data_dir, "csv_uploads"))
+    results = ["predicted_churn", "churn_probability", "risk_tier"]
+    with new_version(spark, out_dir or new_work_dir(spark, "scored-files")) as folder:
+        write_parquet(score_uploaded_records(published_bundle(spark, data_dir), records), os.path.join(folder, "records"))
+        scored = spark.read.parquet(os.path.join(folder, "records"))
+        texts = records.select("upload_id", "line_no", "record").join(scored, ["upload_id", "line_no"])
+        values = F.concat_ws(",", "record", *[F.coalesce(F.col(c).cast("string"), F.lit("")) for c in results])
+        heads = records.where("header is not null").groupBy("upload_id").agg(F.first("header").alias("header"))
+        lines = texts.select("upload_id", "line_no", values.alias("value")).unionByName(
+            heads.select("upload_id", F.lit(1).alias("line_no"), F.concat_ws(",", "header", *map(F.lit, results)).alias("value"))
+        )
+        ordered = lines.repartitionByRange("upload_id", "line_no").sortWithinPartitions("upload_id", "line_no")
+        ordered.drop("line_no").write.partitionBy("upload_id").text(os.path.join(folder, "files"))
+        totals = scored.where("scored").groupBy("upload_id").agg(
+            F.count(F.lit(1)).alias("n_scored"), F.sum("predicted_churn").alias("predicted_churners"),
+            mean_half_up("churn_probability", 4).alias("mean_probability"),
+        )
+        totals.write.json(os.path.join(folder, "totals"))
+    return scored
+
+
 def score_request_rows(bundle: Bundle, vectors: DataFrame) -> DataFrame:
     """Score the valid unpacked request vectors; error rows pass through with null results."""
     good = vectors.where(F.col("error").isNull())

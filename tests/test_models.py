@@ -9,6 +9,7 @@ from riskframe.operators.train import FOREST, TreeParams, load_bundle, score_fea
 from riskframe.plans import modeling
 from riskframe.plans.requests import unpack_requests
 from riskframe.streaming.jobs import run_score_to_daily_logs
+from riskframe.sources.versions import current_version
 from support import data_dir
 
 SMALL = TreeParams(n_estimators=10, max_depth=4)
@@ -147,3 +148,30 @@ def test_risk_by_segment_laws(spark):
         if r["risk_tier"] == "LOW":
             assert r["mean_probability"] < 0.35
     assert totals == per_contract
+
+
+def test_uploaded_files_are_scored_whatever_their_columns(spark, trained, tmp_path, monkeypatch):
+    _, bundle, _ = trained
+    monkeypatch.setattr(modeling, "published_bundle", lambda *_: bundle)
+    rows = [r.asDict() for r in modeling.raw_customers(spark, data_dir("sf0.001")).dropDuplicates([ID_COLUMN]).orderBy(ID_COLUMN).limit(20).collect()]
+    columns = list(rows[0])
+
+    def record(row, names):
+        return ",".join('"{}"'.format(str(row[c]).replace('"', '""')) if row[c] is not None else "" for c in names)
+
+    fewer = [c for c in reversed(columns) if c not in {"Contract", "TotalCharges"}]
+    lines = [(1, 1, ",".join(columns)), *((1, i + 2, record(r, columns)) for i, r in enumerate(rows))]
+    lines += [(2, 1, ",".join([*fewer, "Remark"])), *((2, i + 2, record(r, fewer) + ',"a, ""b"""') for i, r in enumerate(rows))]
+    lines += [(2, 50, "  "), (2, 51, '"open'), (2, 52, "," * 40), (2, 53, "x"), (3, 2, "no,header")]
+    folder, out = str(tmp_path), str(tmp_path / "out")
+    spark.createDataFrame(lines, "upload_id long, line_no int, line_text string").write.parquet(f"{folder}/csv_uploads.parquet")
+    for _ in range(2):
+        found = {(r["upload_id"], r["line_no"]): r for r in modeling.score_csv_uploads(spark, folder, out).collect()}
+    assert {k for k, r in found.items() if not r["scored"]} == {(2, 51), (2, 52), (3, 2)} and len(found) == 44
+    upload = spark.createDataFrame(rows, modeling.raw_customers(spark, data_dir("sf0.001")).schema)
+    want = {r[ID_COLUMN]: r["churn_probability"] for r in modeling.score_upload(bundle, upload).collect()}
+    assert {r["customer_id"]: r["churn_probability"] for k, r in found.items() if k[0] == 1} == want
+    assert {r["customer_id"] for k, r in found.items() if k[0] == 2 and r["scored"] and k[1] < 50} == set(want)
+    written = spark.read.option("header", True).option("escape", '"').csv(f"{current_version(spark, out)}/files/upload_id=2")
+    assert written.columns == [*fewer, "Remark", "predicted_churn", "churn_probability", "risk_tier"]
+    assert written.where("Remark = 'a, \"b\"' and churn_probability is not null").count() == 20
