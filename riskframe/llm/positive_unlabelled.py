@@ -20,7 +20,6 @@ from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -116,14 +115,15 @@ def _featurize(featurizer: Featurizer) -> Callable[[Iterator[pa.RecordBatch]], I
     return run
 
 
-def _fit_group(shares: bool, prior: float, width: int) -> Callable[[pd.DataFrame], pd.DataFrame]:
-    def run(group: pd.DataFrame) -> pd.DataFrame:
-        positive = group["positive"].to_numpy(bool)
-        sizes = group["features"].map(len).to_numpy()
+def _fit_group(shares: bool, prior: float, width: int) -> Callable[[pa.Table], pa.Table]:
+    def run(group: pa.Table) -> pa.Table:
+        positive, totals = group["positive"].to_numpy().astype(bool), group["total"].to_numpy()
+        lists = group["features"].combine_chunks()
+        sizes = lists.value_lengths().to_numpy()
         # Millions of features: short numbers, and nothing is kept that was only needed for the values.
         rows = np.repeat(np.arange(len(group), dtype=np.int32), sizes)
-        features = np.concatenate([np.zeros(0, np.int32), *group.pop("features")])
-        values = _values(np.concatenate([np.zeros(0, np.int32), *group.pop("counts")]), np.repeat(group["total"].to_numpy(), sizes), shares)
+        features = lists.flatten().to_numpy()
+        values = _values(group["counts"].combine_chunks().flatten().to_numpy(), np.repeat(totals, sizes), shares)
         give_back_memory()
         n_positive, n_unlabelled = max(positive.sum(), 1), max((~positive).sum(), 1)
         # Keep the features that differ most surely between the two kinds of text.
@@ -143,7 +143,7 @@ def _fit_group(shares: bool, prior: float, width: int) -> Callable[[pd.DataFrame
         weights, bias = non_negative_fit(
             rows[kept], place[features[kept]], values[kept], positive, len(chosen), prior
         )
-        return pd.DataFrame({"feature": np.append(chosen, -1), "weight": np.append(weights, bias)})
+        return pa.table({"feature": np.append(chosen, -1), "weight": np.append(weights, bias)})
 
     return run
 
@@ -170,7 +170,7 @@ def train(
         _featurize(featurizer),
         "positive boolean, part int, features array<int>, counts array<int>, total bigint",
     )
-    fitted = found.groupBy("part").applyInPandas(_fit_group(shares, prior, width), "feature bigint, weight double")
+    fitted = found.groupBy("part").applyInArrow(_fit_group(shares, prior, width), "feature bigint, weight double")
     rows = fitted.groupBy("feature").agg(F.sum("weight").alias("weight")).orderBy("feature").toPandas()
     bias = rows.loc[rows["feature"] == -1, "weight"]
     rows = rows[rows["feature"] >= 0]
