@@ -33,7 +33,10 @@ from riskframe.llm.storage import sized, written
 from riskframe.llm.text_arrays import LOWER, SPACED, SpanHasher, find_words, mix, shingle_hashes, text_chunks
 
 MAP_BITS = 1 << 26
-SAMPLED_SHARE = 16
+CELL_PARTS = 1024
+PART_CELLS = (1 << 32) // CELL_PARTS
+HELD_TOKENS = 1 << 20
+FREQUENT_FROM = 40
 SMALL_GROUP = 100
 _FREQUENT = np.uint64(1 << 63)
 
@@ -112,8 +115,8 @@ def _index(frequent: np.ndarray, size: int, percent: int) -> Callable[[Iterator[
                 plain.append(len(found[-1]) > 0 and np.array_equal(found[-1], ordered[: len(found[-1])].view(np.int64)))
             ends = np.cumsum([0, *map(len, found)]).astype(np.int32)
             lists = pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate([np.zeros(0, np.int64), *found])))
-            columns = [batch.column("id"), pa.array(counts, pa.int64()), pa.array(keys, pa.int64()), pa.array(rare, pa.int64()), pa.array(plain, pa.bool_()), lists]
-            yield pa.record_batch(columns, names=["id", "n", "key", "rare", "plain", "signatures"])
+            columns = [batch.column("id"), batch.column("text_key"), pa.array(counts, pa.int64()), pa.array(keys, pa.int64()), pa.array(rare, pa.int64()), pa.array(plain, pa.bool_()), lists]
+            yield pa.record_batch(columns, names=["id", "text_key", "n", "key", "rare", "plain", "signatures"])
 
     return run
 
@@ -161,16 +164,73 @@ def bit_map(numbers: DataFrame) -> np.ndarray:
     return bits
 
 
+def _count_tokens(size: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Count tokens in 2**32 cells: their place in a bit map, five more bits, and one bit of the set's key."""
+
+    def packed(held: list[np.ndarray]) -> pa.RecordBatch:
+        cells, counts = np.unique(np.concatenate(held), return_counts=True)
+        bounds = np.searchsorted(cells, np.arange(1, CELL_PARTS) * PART_CELLS)
+        steps = [np.diff(part, prepend=np.uint32(i * PART_CELLS)) for i, part in enumerate(np.split(cells, bounds))]
+        # The bytes of a rank stand together, as the high ones are zero and take no room in the shuffle.
+        columns = [[step.view(np.uint8).reshape(-1, 4).T.tobytes() for step in steps]]
+        columns.append([part.tobytes() for part in np.split(np.minimum(counts, 255).astype(np.uint8), bounds)])
+        return pa.record_batch([pa.array(range(CELL_PARTS), pa.int32()), *(pa.array(c, pa.binary()) for c in columns)], names=["part", "steps", "counts"])
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held, total = [], 0
+        for batch in batches:
+            for tokens in token_sets(batch.column("text"), size):
+                cells = (tokens % np.uint64(MAP_BITS)) << np.uint64(6) | (tokens >> np.uint64(26) & np.uint64(31)) << np.uint64(1)
+                held.append((cells | np.uint64(set_key(tokens) & 1)).astype(np.uint32))
+                total += len(tokens)
+                if total >= HELD_TOKENS:
+                    yield packed(held)
+                    held, total = [], 0
+        if total:
+            yield packed(held)
+
+    return run
+
+
+def _frequent_places(least: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Add up the counts of each part, whose rows follow one another, and mark the frequent places as bits."""
+
+    def marked(part: int, frequent: np.ndarray) -> pa.RecordBatch:
+        bits = np.packbits(frequent, bitorder="little").tobytes()
+        return pa.record_batch([pa.array([part], pa.int32()), pa.array([bits], pa.binary())], names=["part", "bits"])
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        current, counts, frequent = None, np.zeros(PART_CELLS, np.uint8), np.zeros(PART_CELLS // 64, bool)
+        for batch in batches:
+            for part, steps, more in zip(*(batch.column(c).to_pylist() for c in ("part", "steps", "counts")), strict=True):
+                if part != current:
+                    if current is not None:
+                        yield marked(current, frequent)
+                    current = part
+                    counts[:] = frequent[:] = 0
+                cells = np.cumsum(np.frombuffer(steps, np.uint8).reshape(4, -1).T.copy().view(np.uint32).ravel(), dtype=np.int64)
+                counts[cells] = np.minimum(counts[cells].astype(np.uint16) + np.frombuffer(more, np.uint8), 255)
+                own, others = counts[cells].astype(np.uint16), counts[cells ^ 1]
+                frequent[cells[(others > 0) & (own + others >= least)] >> 6] = True
+        if current is not None:
+            yield marked(current, frequent)
+
+    return run
+
+
 def frequent_tokens(texts: DataFrame, size: int) -> np.ndarray:
-    """A bit map of tokens that many different documents share.
+    """A bit map of tokens that FREQUENT_FROM documents or more have, which do not all have equal sets.
 
-    It comes from one document in SAMPLED_SHARE. It only sets the order of tokens, so a token that
-    it misses, or has by chance, costs time but changes no result.
+    All documents count. Tokens that fall into one cell are counted as one; that only sets the
+    order of tokens, so it may cost time but changes no result.
     """
-    sampled = texts.filter(F.pmod(F.xxhash64("id", F.lit(1)), F.lit(SAMPLED_SHARE)) == 0)
-    sets = sampled.mapInArrow(_sets(size), "key long, tokens array<long>")
-    tokens = sets.select("key", F.explode("tokens").alias("token")).groupBy("token").agg(F.count("*").alias("n"), F.min("key").alias("low"), F.max("key").alias("high"))
-    return bit_map(tokens.filter("n > 2 and low < high").select("token"))
+    counted = texts.select("text").mapInArrow(_count_tokens(size), "part int, steps binary, counts binary")
+    parts = counted.repartition("part").sortWithinPartitions("part").mapInArrow(_frequent_places(FREQUENT_FROM), "part int, bits binary")
+    bits = np.zeros(MAP_BITS // 8, np.uint8)
+    width = len(bits) // CELL_PARTS
+    for row in parts.collect():  # CELL_PARTS rows of 8 KB at most
+        bits[row["part"] * width : (row["part"] + 1) * width] = np.frombuffer(row["bits"], np.uint8)
+    return bits
 
 
 def _whole_sets(keys: DataFrame, texts: DataFrame, nodes: DataFrame, size: int) -> DataFrame:
@@ -260,14 +320,16 @@ def link_near_duplicates(documents: DataFrame, *, key: str = "doc_id", words: in
 
     Two documents link when their sets of shingles of `words` lower-cased words are at least
     `percent` alike (intersection over union). A text of fewer words has one shingle; null and
-    blank texts have none and link with nothing. Repeated rows keep their number. Rows without an
-    id link with nothing and have a null component. Other columns than these and the text stay.
+    blank texts have none and link with nothing. Repeated rows keep their number, and rows with
+    one id but different texts are each linked for themselves. Rows without an id link with nothing
+    and have a null component. Other columns than these and the text stay.
     """
-    kept = documents.drop("n_shingles", "component_id")
-    texts = kept.select(F.col(key).alias("id"), "text").filter("id is not null")
+    kept = F.struct(*documents.drop("text", "n_shingles", "component_id").columns).alias("row")
+    rows = documents.select(F.col(key).alias("id"), F.xxhash64("text").alias("text_key"), "text", kept)
+    texts = rows.select("id", "text_key", "text").filter("id is not null")
     indexed = texts.mapInArrow(
         _index(frequent_tokens(texts, words), words, percent),
-        T.StructType([texts.schema["id"], *T.StructType.fromDDL("n long, key long, rare long, plain boolean, signatures array<long>").fields]),
+        T.StructType([texts.schema["id"], *T.StructType.fromDDL("text_key long, n long, key long, rare long, plain boolean, signatures array<long>").fields]),
     )
     indexed = written(indexed, "jaccard-index")
     firsts = indexed.filter("n > 0").groupBy("key").agg(F.min("id").alias("first"), F.count("*").alias("copies"))
@@ -307,7 +369,7 @@ def link_near_duplicates(documents: DataFrame, *, key: str = "doc_id", words: in
     roots = components(links)
     rooted = nodes.join(roots.withColumnRenamed("node", "key"), "key", "left").select("key", F.coalesce("root", "key").alias("root"), "id")
     smallest = rooted.groupBy("root").agg(F.min("id").alias("component_id"))
-    placed = rooted.join(smallest, "root").select("key", "component_id")
-    found = indexed.select("id", "n", "key").distinct().join(placed, "key", "left")
-    found = found.select(F.col("id").alias(key), F.col("n").alias("n_shingles"), F.coalesce("component_id", "id").alias("component_id"))
-    return kept.drop("text").join(found, key, "left")
+    placed = rooted.join(smallest, "root").select("key", "component_id").distinct()
+    found = indexed.select("id", "text_key", "n", "key").distinct().join(placed, "key", "left")
+    found = found.select("id", "text_key", F.col("n").alias("n_shingles"), F.coalesce("component_id", "id").alias("component_id"))
+    return rows.drop("text").join(found, ["id", "text_key"], "left").select("row.*", "n_shingles", "component_id")
