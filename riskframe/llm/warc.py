@@ -23,7 +23,7 @@ import pyarrow.fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskframe.llm.storage import sized
+from riskframe.llm.storage import sized, written
 
 RECORDS_PER_ARCHIVE = 5_000
 SHORTEST_REVISITED = 1_000
@@ -37,26 +37,41 @@ def write_archives(pages: DataFrame, path: str, date: str = "1970-01-01T00:00:00
     """Write one record for each page (page_id, url, html); null html is an empty payload.
 
     Of pages with equal payloads of SHORTEST_REVISITED bytes or more, the one with the largest
-    page_id is a response, and the others are revisits of it without a payload.
+    page_id is a response, and the others are revisits of it without a payload. If that page is
+    there more than once, one of its rows (of different urls, the greatest) is the response.
     """
     html = F.coalesce("html", F.lit(""))
-    pages = pages.select("page_id", "url", html.alias("html"), F.octet_length(html).alias("size"), F.sha1(html.cast("binary")).alias("digest"))
-    long = pages.filter(F.col("size") >= SHORTEST_REVISITED)
-    kept = long.groupBy("digest").agg(F.max("page_id").alias("kept"), F.count("*").alias("n")).filter("n > 1 and kept is not null")
-    pages = pages.join(sized(kept.select("digest", "kept")), "digest", "left")
-    revisit = F.col("kept").isNotNull() & ~F.col("page_id").eqNullSafe(F.col("kept"))
+    pages = pages.select(
+        "page_id", F.translate(F.coalesce("url", F.lit("")), "\r\n", "").alias("url"),
+        html.alias("html"), F.octet_length(html).alias("size"), F.sha1(html.cast("binary")).alias("digest"),
+    )
+    long = pages.filter((F.col("size") >= SHORTEST_REVISITED) & F.col("page_id").isNotNull())
+    counted = long.groupBy("digest", "page_id", "url").agg(F.count("*").alias("n"), F.first("size").alias("size"))
+    kept = counted.groupBy("digest").agg(F.max(F.struct("page_id", "url", "n", "size")).alias("kept"), F.sum("n").alias("all"))
+    kept = written(kept.filter("all > 1").drop("all"), "warc-kept")
+    pages = pages.join(sized(kept), "digest", "left").withColumn("first", F.expr("page_id <=> kept.page_id and url = kept.url"))
+    revisit = F.col("kept").isNotNull() & ~F.col("first")
+    records = pages.withColumn("revisit", F.coalesce(revisit, F.lit(False)))
+    repeated = kept.filter("kept.n > 1")
+    if not repeated.isEmpty():
+        several = F.coalesce(F.col("first") & (F.col("kept.n") > 1), F.lit(False))
+        once = records.filter(several).dropDuplicates(["digest"])
+        others = repeated.select("digest", "kept", F.explode(F.sequence(F.lit(2), F.col("kept.n"))).alias("copy"))
+        others = others.select("kept.page_id", "kept.url", F.lit("").alias("html"), "kept.size", "digest", "kept", F.lit(True).alias("revisit"))
+        records = records.filter(~several).unionByName(once).drop("first").unionByName(others)
+    revisit = F.col("revisit")
     name = F.coalesce(F.col("page_id").cast("string"), F.lit(""))
     fields = [
         F.lit("WARC/1.0\r\nWARC-Type: "), F.when(revisit, "revisit").otherwise("response"),
         F.lit("\r\nWARC-Record-ID: <urn:page:"), name,
-        F.lit(f">\r\nWARC-Date: {date}\r\nWARC-Target-URI: "), F.translate(F.coalesce("url", F.lit("")), "\r\n", ""),
+        F.lit(f">\r\nWARC-Date: {date}\r\nWARC-Target-URI: "), F.col("url"),
         F.lit("\r\nWARC-Payload-Digest: sha1:"), F.col("digest"), F.lit("\r\nPayload-Length: "), F.col("size").cast("string"),
-        F.when(revisit, F.concat(F.lit("\r\nWARC-Refers-To: <urn:page:"), F.col("kept").cast("string"), F.lit(">"))).otherwise(""),
+        F.when(revisit, F.concat(F.lit("\r\nWARC-Refers-To: <urn:page:"), F.col("kept.page_id").cast("string"), F.lit(">"))).otherwise(""),
         F.lit("\r\nContent-Type: text/html\r\nContent-Length: "), F.when(revisit, "0").otherwise(F.col("size").cast("string")),
         F.lit("\r\n\r\n"), F.when(revisit, "").otherwise(F.col("html")), F.lit("\r\n\r"),
     ]
     # The writer ends each record with the last line end.
-    records = pages.select(F.concat(*fields).alias("record"))
+    records = records.select(F.concat(*fields).alias("record"))
     records.write.option("lineSep", "\n").option("compression", "gzip").option("maxRecordsPerFile", RECORDS_PER_ARCHIVE).text(path)
 
 
