@@ -210,11 +210,11 @@ def pack(pieces: DataFrame, capacity: int = 1024) -> DataFrame:
     each for itself; columns already named sequence_id or offset are replaced. An empty table
     stays empty.
     """
-    kept = pieces.drop("sequence_id", "offset")
-    numbered = written(kept.withColumn("item", F.monotonically_increasing_id()), "packing-pieces")
+    kept = F.struct(*pieces.drop("sequence_id", "offset").columns).alias("row")
+    numbered = written(pieces.select(kept, "length", F.monotonically_increasing_id().alias("item")), "packing-pieces")
     small = numbered.filter(F.col("length") < capacity).select("item", "length")
     first = written(_pack_blocks(small, capacity, FIRST_BLOCK, evolving=False), "packing-first")
     second = _pack_blocks(first.filter(~F.col("settled")).select("item", "length"), capacity, EVOLVED_BLOCK, evolving=True)
     placed = first.filter("settled").unionByName(second).select("item", "sequence_id", "offset")
-    full = numbered.filter(F.col("length") >= capacity).select(*kept.columns, (-1 - F.col("item")).alias("sequence_id"), F.lit(0).cast("long").alias("offset"))
-    return full.unionByName(numbered.filter(F.col("length") < capacity).join(placed, "item").select(*kept.columns, "sequence_id", "offset"))
+    full = numbered.filter(F.col("length") >= capacity).select("row.*", (-1 - F.col("item")).alias("sequence_id"), F.lit(0).cast("long").alias("offset"))
+    return full.unionByName(numbered.filter(F.col("length") < capacity).join(placed, "item").select("row.*", "sequence_id", "offset"))

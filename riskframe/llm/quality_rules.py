@@ -94,10 +94,12 @@ def thresholds(measured: DataFrame) -> DataFrame:
 def judge(measured: DataFrame, limits: DataFrame) -> DataFrame:
     """Append `accepted`: whether all measures lie within the thresholds of the row's lang and source."""
     limits = sized(limits.select(F.col("lang").alias("of_lang"), F.col("source").alias("of_source"), "limits"))
-    joined = measured.drop("accepted").join(
+    kept = F.struct(*measured.drop("accepted").columns).alias("row")
+    rows = measured.select(kept, "lang", "source", F.struct(*(c.alias(m) for m, c in _rates().items())).alias("rates"))
+    joined = rows.join(
         limits, F.col("lang").eqNullSafe(F.col("of_lang")) & F.col("source").eqNullSafe(F.col("of_source")), "left"
     )
     within = F.lit(True)
-    for m, rate in _rates().items():
-        within &= rate.between(F.col(f"limits.{m}.low"), F.col(f"limits.{m}.high"))
-    return joined.withColumn("accepted", F.coalesce(within, F.lit(False))).drop("of_lang", "of_source", "limits")
+    for m in MEASURES:
+        within &= F.col(f"rates.{m}").between(F.col(f"limits.{m}.low"), F.col(f"limits.{m}.high"))
+    return joined.select("row.*", F.coalesce(within, F.lit(False)).alias("accepted"))

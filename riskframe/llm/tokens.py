@@ -8,8 +8,9 @@ ids of whole texts from those.
 from __future__ import annotations
 
 import base64
+import re
 import zlib
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -20,6 +21,8 @@ from pyspark.sql import types as T
 from riskframe.llm.text_arrays import SpanHasher, text_chunks
 
 END_ID = 2
+#: Texts that the tokenizer keeps whole, with their ids.
+SPECIAL_IDS = {"<|endoftext|>": 50256}
 KNOWN_IDS = 5_000_000
 
 #: How the tokenizer separates a text before it merges bytes.
@@ -65,10 +68,22 @@ def unit_starts(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     return np.flatnonzero(starts)
 
 
+def special_spans(text: bytes, offsets: np.ndarray, special: Iterable[bytes]) -> tuple[np.ndarray, np.ndarray]:
+    """Where special texts begin and end, in order, of those that lie within one row."""
+    spans = sorted((m.start(), m.end()) for s in special for m in re.finditer(re.escape(s), text))
+    first, last = np.array(spans, np.int64).reshape(-1, 2).T
+    whole = np.searchsorted(offsets, first, "right") == np.searchsorted(offsets, last, "left")
+    return first[whole], last[whole]
+
+
 class IdEncoder:
-    """Token ids of runs of rows. `path` names a file of byte-level BPE ranks, which are the ids."""
+    """Token ids of runs of rows. `path` names a file of byte-level BPE ranks, which are the ids.
 
-    def __init__(self, path: str) -> None:
+    Each text of `special` is one token wherever it occurs; without it they are ordinary text.
+    """
+
+    def __init__(self, path: str, special: dict[str, int] | None = None) -> None:
+        self._special = {text.encode(): number for text, number in (special or {}).items()}
         with open(path, "rb") as lines:
             ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
         self._encoding = tiktoken.Encoding("ranks", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={})
@@ -82,9 +97,17 @@ class IdEncoder:
         self._first, self._count = np.zeros(0, np.int64), np.zeros(0, np.int64)
         self._ids = np.zeros(0, np.uint32)
 
+    def _encode_unit(self, unit: bytes) -> list[int]:
+        return [self._special[unit]] if unit in self._special else self._encoding.encode_ordinary(unit.decode())
+
     def encode(self, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all rows, and where those of each row begin (one entry more than rows)."""
-        start = unit_starts(data, offsets)
+        text = data.tobytes()
+        first, last = special_spans(text, offsets, self._special)
+        start = unit_starts(data, np.sort(np.concatenate([offsets, first, last])) if len(first) else offsets)
+        if len(first):
+            within = np.searchsorted(first, start, "left") - 1
+            start = start[(within < 0) | (start >= last[within])]
         end = np.append(start[1:], len(data))
         units, example, unit = np.unique(SpanHasher(data)(start, end), return_index=True, return_inverse=True)
         if len(self._ids) > KNOWN_IDS:
@@ -93,9 +116,8 @@ class IdEncoder:
         new = np.append(self._hashes, np.uint64(0))[place] != units
         new |= place == len(self._hashes)
         if new.any():
-            text = data.tobytes()
             spans = zip(start[example[new]].tolist(), end[example[new]].tolist(), strict=True)
-            found = [self._encoding.encode_ordinary(text[a:b].decode()) for a, b in spans]
+            found = [self._encode_unit(text[a:b]) for a, b in spans]
             counts = np.fromiter(map(len, found), np.int64, len(found))
             firsts = len(self._ids) + np.cumsum(counts) - counts
             self._ids = np.append(self._ids, np.fromiter((i for ids in found for i in ids), np.uint32, counts.sum()))
@@ -114,12 +136,12 @@ def token_pieces(documents: DataFrame, ranks_path: str, capacity: int = 1024, ke
 
     A document is the ids of its whole `text` and a closing END_ID; null text has the closing id
     only. A document of up to `capacity` ids is one piece. Of a longer one, all pieces but the
-    first are full. Strings of special tokens are ordinary text. Returns `key`, piece, start,
+    first are full. The texts of SPECIAL_IDS are one id each. Returns `key`, piece, start,
     length and ids_crc32 (of the ids as little-endian unsigned 32-bit numbers).
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = IdEncoder(ranks_path)
+        encoder = IdEncoder(ranks_path, SPECIAL_IDS)
         closing = np.array([END_ID], "<u4").tobytes()
         for batch in batches:
             rows, pieces = [], []

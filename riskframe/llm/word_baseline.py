@@ -61,8 +61,8 @@ def score_words(documents: DataFrame, counts: DataFrame) -> DataFrame:
     # No more than MOST_FREQUENT words can have this count.
     frequent = counts.filter(F.col("n") * MOST_FREQUENT >= total).orderBy("word").toArrow()
     shared = documents.sparkSession.sparkContext.broadcast((frequent["word"].to_numpy(), frequent["n"].to_numpy()))
-    kept = documents.drop("n_tokens", "n_known", "train_tokens", "base_score")
-    others = [c for c in kept.columns if c != "text"]
+    others = documents.drop("text", "n_tokens", "n_known", "train_tokens", "base_score").columns
+    kept = documents.select("text", F.struct(*others).alias("row"))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known, known_counts = shared.value
@@ -78,10 +78,10 @@ def score_words(documents: DataFrame, counts: DataFrame) -> DataFrame:
                 rare = [pa.ListArray.from_arrays(bounds, pa.array(x[~found], t)) for x, t in ((words, pa.int64()), (counts, pa.int32()))]
                 part = batch.slice(at, size)
                 made = [*(pa.array(x.astype(np.int64)) for x in sums), pa.array(logs), *rare]
-                yield pa.record_batch([*(part.column(c) for c in others), *made], names=[*others, "n_tokens", "n_known", "logs", "words", "times"])
+                yield pa.record_batch([part.column("row"), *made], names=["row", "n_tokens", "n_known", "logs", "words", "times"])
 
     fields = T.StructType.fromDDL("n_tokens long, n_known long, logs double, words array<long>, times array<int>").fields
-    scored = kept.mapInArrow(run, T.StructType([*(kept.schema[c] for c in others), *fields]))
+    scored = kept.mapInArrow(run, T.StructType([kept.schema["row"], *fields]))
     scored = written(scored.withColumn("row_number", F.monotonically_increasing_id()), "word-scores")
     pairs = scored.select("row_number", F.explode(F.arrays_zip("words", "times")).alias("x")).select("row_number", "x.words", "x.times")
     rare = (
@@ -92,6 +92,6 @@ def score_words(documents: DataFrame, counts: DataFrame) -> DataFrame:
     known = F.col("n_known") + F.coalesce("rare", nothing)
     logs = F.col("logs") + F.coalesce("rare_logs", nothing) + (F.col("n_tokens") - known) * F.log10(F.lit(0.5))
     return scored.join(rare, "row_number", "left").select(
-        *others, "n_tokens", known.alias("n_known"), F.lit(total).cast("long").alias("train_tokens"),
+        "row.*", "n_tokens", known.alias("n_known"), F.lit(total).cast("long").alias("train_tokens"),
         (logs - F.col("n_tokens") * F.log10(F.lit(total + 0.5 * (kinds + 1)))).alias("base_score"),
     )

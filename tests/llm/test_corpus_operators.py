@@ -3,12 +3,14 @@
 All texts, labels and pages here are made up for the tests.
 """
 
+import hashlib
 import os
 import random
 import re
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -48,8 +50,8 @@ def test_pieces_hold_the_tokenizer_s_ids(spark):
 
     folder = os.environ["TOKENIZER_DIR"]
     tokenizer = Tokenizer.from_file(os.path.join(folder, "byte_bpe_50k.json"))
-    tokenizer.encode_special_tokens = True
-    texts = ODD_TEXTS + sentences(1, 30, 200)
+    end = "<|endoftext|>"
+    texts = ODD_TEXTS + sentences(1, 30, 200) + [end, end + end, f"a{end}b c {end}", f"wide\u3000blank {end}  x", "<|endof", f"text|>{end[:-1]}"]
     found = token_pieces(table(spark, texts), os.path.join(folder, "byte_bpe_50k.tiktoken"), capacity=64).collect()
     for i, text in enumerate(texts):
         ids = np.array([*tokenizer.encode(text or "", add_special_tokens=False).ids, 2], "<u4")
@@ -116,9 +118,10 @@ def linked(texts):
     return {i: (len(s), root[i]) for i, s in enumerate(shingles)}
 
 
-@pytest.mark.parametrize("small_group", [jaccard_join.SMALL_GROUP, 4])
-def test_links_match_brute_force(spark, monkeypatch, small_group):
+@pytest.mark.parametrize(("small_group", "frequent_from"), [(jaccard_join.SMALL_GROUP, jaccard_join.FREQUENT_FROM), (4, 3)])
+def test_links_match_brute_force(spark, monkeypatch, small_group, frequent_from):
     monkeypatch.setattr(jaccard_join, "SMALL_GROUP", small_group)
+    monkeypatch.setattr(jaccard_join, "FREQUENT_FROM", frequent_from)
     chance = random.Random(11)
     base = [s.split() for s in sentences(7, 12, 120)]
     texts = list(ODD_TEXTS)
@@ -152,6 +155,33 @@ def test_near_copies_link_although_another_text_quotes_half_of_them(spark):
     assert {r.doc_id: (r.n_shingles, r.component_id) for r in link_near_duplicates(table(spark, texts)).collect()} == expected
 
 
+def test_frequent_tokens_are_those_of_many_different_documents(spark, monkeypatch):
+    monkeypatch.setattr(jaccard_join, "FREQUENT_FROM", 5)
+    texts = [f"common words that all texts share {i} and own" for i in range(9)] + ["copies of one text count only once here"] * 20
+    bits = jaccard_join.frequent_tokens(spark.createDataFrame([(t,) for t in texts], "text string").repartition(4), 5)
+    expected = set()
+    shared, copied = (next(jaccard_join.token_sets(pa.array([t]), 5)) for t in ("common words that all texts share", texts[-1]))
+    for token in shared.tolist():
+        expected.add(token % jaccard_join.MAP_BITS)
+    assert set(np.flatnonzero(np.unpackbits(bits, bitorder="little")).tolist()) == expected and not jaccard_join._marked(bits, copied).any()
+
+
+def test_texts_with_the_same_id_are_linked_apart(spark):
+    one, other = sentences(21, 2, 60)
+    rows = [(1, one), (1, other), (1, other), (2, other), (3, one), (None, one), (4, None)]
+    found = link_near_duplicates(spark.createDataFrame([(i, t, t) for i, t in rows], "doc_id long, text string, key string")).collect()
+    assert len(found) == len(rows)
+    assert {(r.doc_id, r.component_id) for r in found if r.key} == {(1, 1), (2, 1), (3, 1), (None, None)}
+
+
+def test_columns_of_the_caller_survive(spark):
+    names = ["row_number", "words", "times", "logs", "item", "limits", "of_lang", "of_source", "row", "rates"]
+    rows = spark.createDataFrame([(i, "a few words", 5, "en", "web", *names) for i in range(3)], ["doc_id", "text", "length", "lang", "source", *names])
+    measured = measure(rows)
+    for found in (pack(rows, capacity=8), score_words(rows, count_words(rows)), judge(measured, thresholds(measured))):
+        assert [tuple(r[n] for n in names) for r in found.collect()] == [tuple(names)] * 3
+
+
 def test_components_of_chains_and_stars(spark):
     links = [(i, i + 1) for i in range(40)] + [(100, i) for i in range(101, 130)] + [(7, 7), (101, 100)]
     found = dict(components(spark.createDataFrame(links, "a long, b long")).collect())
@@ -265,6 +295,19 @@ def test_archives_round_trip(spark):
     assert found[1].payload_bytes == len(long.encode()) and bytes(found[6].payload).decode() == long and found[3].payload_bytes == 0
 
 
+def test_one_copy_of_a_repeated_page_is_the_response(spark):
+    long = "<p>text</p>" * 200
+    pages = [(1, "a", long), *[(7, "b", long)] * 3, (7, "a", long), (7, None, long), (None, "c", long), *[(9, "d", "short")] * 2]
+    folder = new_work_dir(spark, "archives")
+    write_archives(spark.createDataFrame(pages, "page_id long, url string, html string"), f"{folder}/monolithic")
+    found = read_records(normalise_archives(spark, f"{folder}/monolithic", folder)).collect()
+    assert sorted((r.page_id or "", r.url, r.record_type, r.refers_to or "") for r in found) == [
+        ("", "c", "revisit", "7"), ("1", "a", "revisit", "7"), ("7", "", "revisit", "7"), ("7", "a", "revisit", "7"),
+        ("7", "b", "response", ""), ("7", "b", "revisit", "7"), ("7", "b", "revisit", "7"), *[("9", "d", "response", "")] * 2,
+    ]
+    assert {(r.payload_bytes, r.payload_digest) for r in found if r.page_id != "9"} == {(len(long), hashlib.sha1(long.encode()).hexdigest())}
+
+
 def test_visible_text(spark):
     page = (
         "<title>no</title><body>Hi <b>you</b><p>One<p>Two &amp; x<ul><li>a<li>b<ol start=3><li>c</ol></ul><div style='display: none'>no</div>"
