@@ -139,14 +139,18 @@ def encode_column(column: str, codes: dict[str, int], unseen: int | None = None)
 
 
 def apply_codes_by_join(df: DataFrame, codes_df: DataFrame, columns: list[str]) -> DataFrame:
-    """Encode with a shuffle join per column: the path for code tables too large to inline."""
+    """Encode with a shuffle join per column: the path for code tables too large to inline.
+
+    An unseen value gets the number of the column's codes, as in ``encode_column``.
+    """
     out = df
+    unseen = {r["column_name"]: r["n"] for r in codes_df.groupBy("column_name").agg(F.count(F.lit(1)).alias("n")).collect()}
     for c in columns:
         table = codes_df.where(F.col("column_name") == c).select(
             F.col("value").alias(f"__v_{c}"), F.col("code").alias(f"__code_{c}")
         )
         out = out.join(table, F.coalesce(F.col(c), F.lit(MISSING_CATEGORY)) == F.col(f"__v_{c}"), "left")
-        out = out.withColumn(c, F.col(f"__code_{c}")).drop(f"__v_{c}", f"__code_{c}")
+        out = out.withColumn(c, F.coalesce(f"__code_{c}", F.lit(unseen.get(c, 0)))).drop(f"__v_{c}", f"__code_{c}")
     return out
 
 

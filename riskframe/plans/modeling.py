@@ -58,14 +58,13 @@ class GateFailed(RuntimeError):
 ROWS_PER_FIT_PARTITION = 50_000
 
 
-def _partitions(spark: SparkSession, rows: int) -> int:
-    """Partitions for a fitting frame: one per 50,000 rows, at most the shuffle partition count.
+def _partitions(rows: int) -> int:
+    """Partitions for a fitting frame: one per ROWS_PER_FIT_PARTITION rows.
 
-    A function of the data size and the session setting only, so a refit lays rows out the
-    same way and MLlib's seeded sampling repeats.
+    A function of the data size alone, so that a refit lays rows out the same way in any session
+    and MLlib's seeded sampling repeats.
     """
-    cap = int(spark.conf.get("spark.sql.shuffle.partitions", "8"))
-    return max(1, min(cap, -(-rows // ROWS_PER_FIT_PARTITION)))
+    return max(1, -(-rows // ROWS_PER_FIT_PARTITION))
 
 
 def prepared_with_state(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame, PreparationState]:
@@ -112,7 +111,7 @@ class Experiment:
         sizes = {r["split"]: r["n"] for r in self.split.groupBy("split").agg(F.count(F.lit(1)).alias("n")).collect()}
         self.vectors = {}
         for name in (TRAIN, VALIDATION, TEST):
-            parts = _partitions(spark, int(sizes.get(name, 0)))
+            parts = _partitions(int(sizes.get(name, 0)))
             frame = training_frame(scaled.where(F.col("split") == name), FEATURES, LABEL_COLUMN, ID_COLUMN, parts)
             self.vectors[name] = frame.cache()
             self.vectors[name].count()
