@@ -1,11 +1,14 @@
 """Model invariants: probabilities in range, reproducible fits, identical scores after a round
 trip, batch-independent scoring, and a stream that logs exactly the batch result."""
 
+import threading
+from types import SimpleNamespace
+
 import pytest
 from pyspark.sql import functions as F
 
 from riskframe.contract import FEATURES, ID_COLUMN
-from riskframe.operators.train import FOREST, TreeParams, load_bundle, score_features
+from riskframe.operators.train import BOOSTING, FOREST, TreeParams, load_bundle, score_features
 from riskframe.plans import modeling
 from riskframe.plans.requests import unpack_requests
 from riskframe.streaming.jobs import run_score_to_daily_logs
@@ -175,3 +178,18 @@ def test_uploaded_files_are_scored_whatever_their_columns(spark, trained, tmp_pa
     written = spark.read.option("header", True).option("escape", '"').csv(f"{current_version(spark, out)}/files/upload_id=2")
     assert written.columns == [*fewer, "Remark", "predicted_churn", "churn_probability", "risk_tier"]
     assert written.where("Remark = 'a, \"b\"' and churn_probability is not null").count() == 20
+
+
+def test_boosted_candidates_are_fitted_together_in_few_partitions(spark, monkeypatch):
+    together = threading.Barrier(3, timeout=20)
+
+    def fit(_, params, __):
+        together.wait()  # breaks unless all three get here
+        return params.n_estimators
+
+    monkeypatch.setattr(modeling, "fit", fit)
+    monkeypatch.setattr(modeling, "accuracy_of", lambda model, _: 0.5 if model == 100 else 0.7)
+    exp = SimpleNamespace(spark=spark, vectors={"train": None, "validation": None})
+    rows, model = modeling.search(exp, BOOSTING, TreeParams())
+    assert [r["selected"] for r in rows] == [False, True, False] and model == 160
+    assert [modeling._partitions(n) for n in (0, 50_000, 50_001, 2_500_000, 15_000_000)] == [1, 1, 2, 12, 12]
