@@ -31,14 +31,22 @@ from riskframe.sources.tables import log_rows_of_day, read_table, write_report,
 
 LATE_AFTER_SECONDS = 3600
 DEFAULT_LOG_DAY = "2026-01-15"
+# Log rows that one task compares for repeated deliveries.
+ROWS_PER_TASK = 250_000
 APPROX_AUC_BINS = 2000
 
 
 def log_rows(spark: SparkSession, data_dir: str, columns: list[str]) -> DataFrame:
-    """Prediction-log rows, one per ``log_id``, restricted to the given columns."""
-    logs = read_table(spark, data_dir, "prediction_logs")
+    """Prediction-log rows, one per ``log_id``, restricted to the given columns.
+
+    The log is dealt out by ``log_id`` to as many tasks as its rows need, so that the memory of a
+    task stays the same however long the log is. Left to itself, Spark sizes tasks by compressed
+    bytes, and a few narrow columns of millions of rows end up in one.
+    """
     keep = ["log_id"] + [c for c in columns if c != "log_id"]
-    return distinct_by_key(logs.select(*keep), "log_id")
+    logs = read_table(spark, data_dir, "prediction_logs").select(*keep)
+    tasks = max(1, -(-logs.count() // ROWS_PER_TASK))
+    return distinct_by_key(logs.repartition(tasks, "log_id"), "log_id")
 
 
 def labelled_predictions(spark: SparkSession, data_dir: str) -> DataFrame:

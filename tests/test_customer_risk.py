@@ -3,7 +3,10 @@
 import datetime
 import random
 
+from pyspark.sql import functions as F
+
 from riskframe.operators.changes import state_changes
+from riskframe.plans import serving_log
 from riskframe.plans.customer_risk import recalibrate_scores
 from riskframe.plans.serving_log import log_rows
 from support import data_dir
@@ -54,3 +57,14 @@ def test_corrected_probabilities_are_the_best_rising_fit(spark):
                 above = [s for s in best if s > row.churn_probability]
                 low, high = best[max(below or above[:0] or [min(best)])], best[min(above or [max(best)])]
                 assert low - 1e-9 <= corrected <= high + 1e-9
+
+
+def test_a_longer_log_gets_more_tasks_not_larger_ones(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(serving_log, "ROWS_PER_TASK", 100)
+    for copies in (1, 4):
+        folder = f"{tmp_path}/{copies}"
+        ids = spark.range(1000 * copies).select(F.col("id").alias("log_id"), F.lit(0.5).alias("churn_probability"))
+        ids.unionByName(ids.limit(50)).write.parquet(f"{folder}/prediction_logs.parquet")
+        sizes = log_rows(spark, folder, ["churn_probability"]).groupBy(F.spark_partition_id()).count().collect()
+        assert sum(r["count"] for r in sizes) == 1000 * copies
+        assert max(r["count"] for r in sizes) < 200
