@@ -19,4 +19,4 @@ def test_joined_codes_equal_literal_ones_also_for_unseen_values(spark, monkeypat
 
 
 def test_fitting_layout_depends_on_rows_alone():
-    assert [modeling._partitions(n) for n in (0, 1, 50_000, 50_001, 10_000_000)] == [1, 1, 1, 2, 200]
+    assert [modeling._partitions(n) for n in (0, 1, 50_000, 50_001, 550_001, 10_000_000)] == [1, 1, 1, 2, 12, 12]
